@@ -65,16 +65,19 @@ def row_position(df: DataFrame, order: Sequence[str | Column], pos_col: str = "p
     Rows are range-partitioned and sorted on ``order``; each row's index within
     its partition is added to the total count of all earlier partitions. The
     per-partition counts form a table with one row per partition, so the
-    broadcast is bounded by the partition count, not by the data. The tagged
-    rows are checkpointed to the session's checkpoint folder so that the
-    positions stay fixed if a task is retried.
+    broadcast is bounded by the partition count, not by the data. When the
+    session has a checkpoint folder, the tagged rows are checkpointed there so
+    the positions stay fixed if a task is retried; without one, both uses of
+    the tagged rows read the same range-partitioned shuffle output, whose
+    partitions and sort order are deterministic for a total order.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *_cols(order)).sortWithinPartitions(*_cols(order))
     tagged = ordered.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    if spark.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

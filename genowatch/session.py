@@ -41,29 +41,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or keep streaming state write below this folder, so
-    on a cluster it must be shared storage. It raises when the setting is
-    absent; callers (tests, local runs) set their own first.
+    on a cluster it must be shared storage. Raises when it is not set.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     return value.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
-    """Use the session's checkpoint folder, or ``local_default`` when none is set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """Use the session's checkpoint folder, or ``local_default`` when none is set (local runs)."""
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
         os.makedirs(local_default, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", local_default)
-        spark.sparkContext.setCheckpointDir(local_default)
-        value = local_default
+        sc.setCheckpointDir(local_default)
+        value = sc.getCheckpointDir() or local_default
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -383,7 +383,7 @@ _RAW_OUTPUT = (
 )
 
 
-def _cleanse_sql(island: bool = False, partner: bool = False) -> str:
+def _cleanse_sql(island: bool = False, partner: bool = False, per_delivery: bool = False) -> str:
     cols = [(r, o) for r, o in _RAW_OUTPUT if not (island and o == "pango_lineage")]
     src = ", ".join(f'{_sql_missing(f"{chr(34)}{r}{chr(34)}")} AS "{o}"' for r, o in cols)
     where = "WHERE NOT coalesce(specimen_id LIKE '%PR-CVL%', false)" if island else ""
@@ -405,11 +405,14 @@ def _cleanse_sql(island: bool = False, partner: bool = False) -> str:
         outs.append(f'{v} AS "{o}"')
     outs.append(f"{_sql_bin(_sql_age_number('age'))} AS age_bins")
     names = ", ".join(f'"{o}"' for _, o in cols) + ", age_bins"
+    scope = "specimen_id, delivery_id" if per_delivery else "specimen_id"
+    if per_delivery:
+        names += ", delivery_id"
     return f"""
 WITH src AS (SELECT {src}, delivery_id, line_no FROM specimen_metadata),
 kept AS (SELECT * FROM src {where}),
 clean AS (SELECT {", ".join(outs)}, delivery_id, line_no FROM kept),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY specimen_id ORDER BY delivery_id, line_no) AS rn FROM clean)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {scope} ORDER BY delivery_id, line_no) AS rn FROM clean)
 SELECT {names} FROM ranked WHERE rn = 1
 """
 

@@ -17,6 +17,16 @@ def _ref(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def positional(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns renamed ``_c0, _c1, ...`` by position, and the original names.
+
+    Names that differ only in case (``County`` and ``county``) are ambiguous to
+    Spark's resolver; positional names make every column addressable.
+    """
+    names = list(df.columns)
+    return df.toDF(*[f"_c{i}" for i in range(len(names))]), names
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename all mapped columns at once; absent names are ignored.
 
@@ -26,20 +36,23 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     dupes = sorted({n for n in names if names.count(n) > 1})
     if dupes:
         raise ValueError(f"renaming would duplicate columns: {dupes}")
-    return df.select(*[_ref(c).alias(n) for c, n in zip(df.columns, names)])
+    return df.toDF(*names)
 
 
 def keep_columns(df: DataFrame, allowed: Iterable[str], extra: Sequence[str] = ()) -> DataFrame:
     """Keep the allowed columns that exist, in input order, then ``extra`` columns."""
     allowed = set(allowed)
-    kept = [c for c in df.columns if c in allowed and c not in extra]
-    return df.select(*[_ref(c) for c in kept], *[_ref(c) for c in extra])
+    pos, names = positional(df)
+    kept = [i for i, c in enumerate(names) if c in allowed and c not in extra]
+    tail = [names.index(c) for c in extra]
+    return pos.select(*[F.col(f"_c{i}").alias(names[i]) for i in kept + tail])
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop columns by exact name."""
     names = set(names)
-    return df.select(*[_ref(c) for c in df.columns if c not in names])
+    pos, cols = positional(df)
+    return pos.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(cols) if c not in names])
 
 
 def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -57,7 +70,9 @@ def map_string_cells(df: DataFrame, fn: Callable[[Column], Column], skip: Iterab
     """Apply ``fn`` to every string column (or to ``only``) in one projection."""
     targets = set(only) if only is not None else set(string_columns(df, skip))
     targets -= set(skip)
-    return df.select(*[fn(_ref(c)).alias(c) if c in targets else _ref(c) for c in df.columns])
+    pos, names = positional(df)
+    return pos.select(*[(fn(F.col(f"_c{i}")) if c in targets else F.col(f"_c{i}")).alias(c)
+                        for i, c in enumerate(names)])
 
 
 def fill_missing(df: DataFrame, value: str, skip: Iterable[str] = ()) -> DataFrame:

@@ -195,14 +195,16 @@ def read_fasta(spark: SparkSession, paths: str | list[str], skip_comments: bool
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_mid"),
         F.col("value"))
     pos = row_position(raw, ["file_path", "_block", "_mid"], "_pos")
-    first = pos.groupBy("file_path").agg(F.min("_pos").alias("_first"))
+    first = pos.groupBy("file_path").agg(
+        F.min("_pos").alias("_first"),
+        F.min_by(F.col("value").startswith(">").cast("int"), F.col("_pos")).alias("_starts"))
     chunks = pos.join(first, "file_path")
     is_first = F.col("_pos") == F.col("_first")
     # only a file's first chunk keeps its '>'; without one it is text before the first header
     chunks = chunks.filter(~is_first | F.col("value").startswith(">"))
     body = F.when(is_first, F.expr("substring(value, 2)")).otherwise(F.col("value"))
     rec = chunks.select(
-        "file_name", (F.col("_pos") - F.col("_first") + 1).alias("_n"), body.alias("_body"),
+        "file_name", (F.col("_pos") - F.col("_first") + F.col("_starts")).alias("_n"), body.alias("_body"),
         F.col("_first"), F.col("_pos"))
     rec = rec.select(
         "file_name", "_n",

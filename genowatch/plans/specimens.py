@@ -269,18 +269,26 @@ LIST_COLUMNS = ("nextclade_aa_dels", "nextclade_aa_subs")
 
 
 def dashboard_records(entities: DataFrame, key: str = "specimen_id") -> DataFrame:
-    """One flat JSON object per entity row: string values, sentinels emptied, ``notes`` last."""
-    cols = [c for c in entities.columns if c not in DASHBOARD_DROP and c != "notes"]
-    if key in cols:
-        cols = [key] + [c for c in cols if c != key]
+    """One flat JSON object per entity row: string values, sentinels emptied, ``notes`` last.
+
+    Columns are addressed by position, so a table holding both ``County``
+    (left out) and ``county`` (kept) is handled exactly.
+    """
+    names = list(entities.columns)
+    pos = entities.toDF(*[f"_c{i}" for i in range(len(names))])
+    order = [i for i, c in enumerate(names) if c not in DASHBOARD_DROP and c != "notes"]
+    if key in names:
+        k = names.index(key)
+        order = [k] + [i for i in order if i != k]
     fields = []
-    for c in cols:
-        v = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
-        if c in LIST_COLUMNS:
+    for i in order:
+        v = F.coalesce(F.col(f"_c{i}").cast("string"), F.lit(""))
+        if names[i] in LIST_COLUMNS:
             v = swap_list_delimiter(v)
-        fields.append(blank_sentinels(v).alias(c))
+        fields.append(blank_sentinels(v).alias(names[i]))
     fields.append(F.lit("").alias("notes"))
-    return entities.select(F.col(f"`{key}`").alias("specimen_id"), F.to_json(F.struct(*fields)).alias("record"))
+    key_col = F.col(f"_c{names.index(key)}")
+    return pos.select(key_col.alias("specimen_id"), F.to_json(F.struct(*fields)).alias("record"))
 
 
 # --- jobs over a folder of tables -------------------------------------------
@@ -486,3 +494,35 @@ SELECT strain, count(*)::BIGINT AS n_rows, count(DISTINCT delivery_id)::BIGINT A
        max(delivery_id) AS last_delivery
 FROM r GROUP BY strain HAVING count(*) > 1
 """
+
+
+def _valid_date_sql(c: str, pattern: str, suffix: str) -> str:
+    return (f"(regexp_full_match({c}, '{pattern}') AND "
+            f"TRY_STRPTIME({c} || '{suffix}', '%Y-%m-%d') IS NOT NULL)")
+
+
+def _row_validation_sql() -> str:
+    d = f"translate({_sql_missing('date')}, '_', '-')"
+    sub = f"translate({_sql_missing('date_submitted')}, '_', '-')"
+    ok = " OR ".join([_valid_date_sql(d, r"\d{4}", "-01-01"), _valid_date_sql(d, r"\d{4}-\d{2}", "-01"),
+                      _valid_date_sql(d, r"\d{4}-\d{2}-\d{2}", "")])
+    full = r"\d{4}-\d{2}-\d{2}"
+    cd = f"CASE WHEN regexp_full_match({d}, '{full}') THEN TRY_STRPTIME({d}, '%Y-%m-%d') END"
+    sd = f"CASE WHEN regexp_full_match({sub}, '{full}') THEN TRY_STRPTIME({sub}, '%Y-%m-%d') END"
+    age = _sql_missing("age")
+    reasons = ", ".join([
+        f"CASE WHEN {_sql_missing('strain')} IS NULL THEN 'missing_strain' END",
+        f"CASE WHEN {_sql_missing('date')} IS NULL THEN 'missing_date' END",
+        f"CASE WHEN {_sql_missing('date')} IS NOT NULL AND NOT coalesce({ok}, false) THEN 'bad_date' END",
+        f"CASE WHEN {age} IS NULL THEN 'missing_age' END",
+        f"CASE WHEN {age} IS NOT NULL AND {_sql_bin(_sql_age_number(age))} = 'unknown' THEN 'bad_age' END",
+        f"CASE WHEN coalesce({sd} < {cd}, false) THEN 'submitted_before_collection' END",
+    ])
+    return f"""
+WITH r AS (SELECT delivery_id, line_no, strain, list_filter([{reasons}], lambda x: x IS NOT NULL) AS reasons
+           FROM specimen_metadata)
+SELECT delivery_id, line_no, strain, reasons, len(reasons) > 0 AS quarantined FROM r
+"""
+
+
+SPECIMEN_ROW_VALIDATION_SQL = _row_validation_sql()

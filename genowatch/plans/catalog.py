@@ -106,15 +106,25 @@ def segmented_accessions(catalog: DataFrame) -> DataFrame:
         .filter(F.col("route") == "segmented").select("accession").distinct()
 
 
-def segments_to_assemblies(catalog: DataFrame, reports: DataFrame) -> DataFrame:
-    """Assemblies named by the first annotation of segmented genomes' gene reports."""
+def segment_assembly_links(catalog: DataFrame, reports: DataFrame) -> DataFrame:
+    """Distinct ``(accession, assembly_accession)`` of segmented genomes.
+
+    The assembly is the first annotation of the segment's gene report; reports
+    without annotations or with an assembly accession of another prefix link
+    nothing.
+    """
     seg = segmented_accessions(catalog)
     gene = reports.filter(F.col("report_kind") == "gene").join(seg, "accession", "left_semi")
     first = F.get(F.col("annotations"), 0).getField("assembly_accession")
-    links = gene.select("accession", first.alias("assembly_accession")) \
+    return gene.select("accession", first.alias("assembly_accession")) \
         .filter(F.col("assembly_accession").startswith(ASSEMBLY_PREFIXES[0])
-                | F.col("assembly_accession").startswith(ASSEMBLY_PREFIXES[1]))
-    return links.groupBy("assembly_accession").agg(F.count_distinct("accession").cast("long").alias("n_segments"))
+                | F.col("assembly_accession").startswith(ASSEMBLY_PREFIXES[1])).distinct()
+
+
+def segments_to_assemblies(catalog: DataFrame, reports: DataFrame) -> DataFrame:
+    """Assemblies named by the first annotation of segmented genomes' gene reports."""
+    return segment_assembly_links(catalog, reports).groupBy("assembly_accession") \
+        .agg(F.count(F.lit(1)).cast("long").alias("n_segments"))
 
 
 def taxon_names(reports: DataFrame, kind: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from datasets import sf_dir
 from genowatch.plans import catalog, specimens
 from genowatch.sinks.files import write_id_list, write_ndjson, write_tsv
 from genowatch.sinks.tables import publish_snapshot

@@ -89,6 +89,44 @@ def row_position(df: DataFrame, order: Sequence[str | Column], pos_col: str = "p
         .drop("_pid", "_mid", "_offset")
 
 
+def running_aggregate(df: DataFrame, order: Sequence[str | Column], value: str, out: str,
+                      how: str = "sum", inclusive: bool = True,
+                      num_partitions: int | None = None) -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value`` in ``order``, without a global window.
+
+    ``order`` must be a total order (no two rows equal in it). Rows are
+    range-partitioned on ``order``; a window per range partition gives each
+    row the aggregate of the earlier rows of its partition, and the totals of
+    all earlier partitions (a table with one row per partition, broadcast) are
+    folded in. With ``inclusive`` the row's own value counts; without it the
+    first row gets null. Like ``row_position`` the partitioned rows are
+    checkpointed when the session has a checkpoint folder, so both uses see
+    the same partitions.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *_cols(order)).withColumn("_pid", F.spark_partition_id())
+    if spark.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
+    upto = 0 if inclusive else -1
+    local = tagged.withColumn(
+        "_local", agg(value).over(Window.partitionBy("_pid").orderBy(*_cols(order))
+                                  .rowsBetween(Window.unboundedPreceding, upto)))
+    totals = tagged.groupBy("_pid").agg(agg(value).alias("_total"))
+    carry = totals.select("_pid", agg("_total").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    if how == "sum":
+        both_null = F.col("_local").isNull() & F.col("_carry").isNull()
+        combined = F.when(both_null, F.lit(None)).otherwise(
+            F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
+    else:
+        combined = F.greatest(F.col("_local"), F.col("_carry"))
+    return local.join(F.broadcast(carry), "_pid").withColumn(out, combined).drop("_pid", "_local", "_carry")
+
+
 def assign_chunks(df: DataFrame, size: int, pos_col: str = "pos", chunk_col: str = "chunk") -> DataFrame:
     """Consecutive chunks of ``size`` positions, numbered from 1."""
     if size < 1:

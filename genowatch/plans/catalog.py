@@ -193,9 +193,7 @@ def accession_taxon_map_job(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_snapshot_versions_job(spark: SparkSession, root: str) -> DataFrame:
     catalog = read_table(spark, root, "catalog_entries")
-    rows = curate_accession_list(catalog)
-    return rows.crossJoin(F.broadcast(release_tag(catalog))) \
-        .select("batch_tag", "pos", "accession", "source", "chunk")
+    return catalog_snapshot_rows(catalog, release_tag(catalog).scalar())
 
 
 # --- reference SQL (DuckDB dialect) ------------------------------------------

@@ -50,18 +50,26 @@ def cells_equal(a: F.Column, b: F.Column, numeric: bool) -> F.Column:
     return F.when(finite, da == db).otherwise(same_text)
 
 
-def _cell_structs(columns: Sequence[str], numeric: Sequence[str]) -> F.Column:
-    items = []
-    for c in columns:
-        a = F.coalesce(F.col(f"_l_{c}"), F.lit(""))
-        b = F.coalesce(F.col(f"_r_{c}"), F.lit(""))
-        eq = cells_equal(a, b, c in numeric)
-        items.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(eq, F.lit(MATCH)).otherwise(a).alias("self"),
-            F.when(eq, F.lit(MATCH)).otherwise(b).alias("other"),
-            (~eq).alias("is_diff")))
-    return F.array(*items)
+def masked_cells(paired: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                 numeric: Sequence[str]) -> DataFrame:
+    """One row per paired row and compared column: ``column_name``, masked ``self``/``other``, ``is_diff``.
+
+    The paired row is first exploded into plain ``(column_name, left, right)``
+    cells and the equality rule is applied once per cell, so the generated code
+    stays small however many columns are compared.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.coalesce(F.col(f"_l_{c}"), F.lit("")).alias("_a"),
+                               F.coalesce(F.col(f"_r_{c}"), F.lit("")).alias("_b")) for c in columns])
+    long = paired.select(*keys, F.inline(pairs))
+    num_cols = [c for c in columns if c in numeric]
+    is_num = F.col("column_name").isin(*num_cols) if num_cols else F.lit(False)
+    a, b = F.col("_a"), F.col("_b")
+    eq = F.when(is_num, cells_equal(a, b, True)).otherwise(cells_equal(a, b, False))
+    return long.select(*keys, "column_name",
+                       F.when(eq, F.lit(MATCH)).otherwise(a).alias("self"),
+                       F.when(eq, F.lit(MATCH)).otherwise(b).alias("other"),
+                       (~eq).alias("is_diff"))
 
 
 def _side(df: DataFrame, side: str, prefix: str, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -85,7 +93,7 @@ def compare_tables_by_position(qc: DataFrame, columns: Sequence[str] = COMPARED_
     left = _side(qc_aligned, "left", "_l_", columns, keys)
     right = _side(qc_aligned, "right", "_r_", columns, keys)
     paired = left.join(right, keys, "inner")
-    return paired.select(*keys, F.inline(_cell_structs(columns, numeric)))
+    return masked_cells(paired, keys, columns, numeric)
 
 
 def compare_tables_by_key(qc: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS,
@@ -98,7 +106,7 @@ def compare_tables_by_key(qc: DataFrame, columns: Sequence[str] = COMPARED_COLUM
     right = _side(occ, "right", "_r_", columns, keys).withColumn("_in_r", F.lit(True))
     joined = left.join(right, keys, "full_outer")
     both = joined.filter(F.col("_in_l") & F.col("_in_r"))
-    matched = both.select(*keys, F.inline(_cell_structs(columns, numeric))).withColumn("matched", F.lit(True))
+    matched = masked_cells(both, keys, columns, numeric).withColumn("matched", F.lit(True))
     one_side = joined.filter(F.col("_in_l").isNull() | F.col("_in_r").isNull()).select(
         *keys,
         F.lit(None).cast("string").alias("column_name"),

@@ -6,6 +6,7 @@ Sample names, accessions, dataset paths and workflow files are made up for the t
 import pytest
 from pyspark.sql import functions as F
 
+from datasets import sf_dir
 from genowatch.operators.ordering import assign_chunks, row_position
 from genowatch.plans import catalog, compare, drift
 
@@ -43,7 +44,7 @@ def test_compare_unequal_counts_and_keys(spark):
 
 
 def test_table_compared_with_itself_has_no_differences(spark):
-    qc = spark.read.parquet(__import__("conftest").sf_dir("sf0.001") + "/qc_results.parquet")
+    qc = spark.read.parquet(sf_dir("sf0.001") + "/qc_results.parquet")
     left = qc.filter("side = 'left'")
     mirrored = left.unionByName(left.withColumn("side", F.lit("right")))
     cells = compare.compare_tables_by_position(mirrored)

@@ -135,7 +135,29 @@ def assign_chunks(df: DataFrame, size: int, pos_col: str = "pos", chunk_col: str
 
 
 def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                      col: str = "occurrence") -> DataFrame:
-    """1 for the first row of each key in ``order``, 2 for the second, and so on."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return df.withColumn(col, F.row_number().over(w).cast("long"))
+                      col: str = "occurrence", num_partitions: int | None = None) -> DataFrame:
+    """1 for the first row of each key in ``order``, 2 for the second, and so on.
+
+    ``keys`` plus ``order`` must be a total order. Rows are range-partitioned
+    on keys then order, so the rows of a key that holds a large share of the
+    data are spread over several partitions instead of one task. Each row is
+    numbered within its (partition, key) group, and the count of the key's rows
+    in earlier partitions is added; that carry table has one row per
+    (partition, key), and a key spans at most all partitions.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [*_cols(keys), *_cols(order)]
+    tagged = df.repartitionByRange(n, *full).withColumn("_pid", F.spark_partition_id())
+    if spark.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
+    local = tagged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", *keys).orderBy(*_cols(order))))
+    counts = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    carry = counts.select(
+        F.col("_pid").alias("_cpid"), *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_c").over(Window.partitionBy(*keys).orderBy("_pid")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
+    cond = [F.col("_pid") == F.col("_cpid")] + [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
+    joined = local.join(carry, cond)
+    return joined.select(*df.columns, (F.col("_local") + F.col("_carry")).cast("long").alias(col))

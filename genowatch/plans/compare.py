@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordering import occurrence_number
 from ..session import read_table
 
 # Result columns whose values are numbers: '1' equals '1.0'.
@@ -99,8 +100,7 @@ def compare_tables_by_position(qc: DataFrame, columns: Sequence[str] = COMPARED_
 def compare_tables_by_key(qc: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS,
                           numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Masked cells with rows paired by sample name (nth occurrence with nth occurrence)."""
-    w = Window.partitionBy("comparison_id", "side", "samplename").orderBy("row_pos")
-    occ = qc.withColumn("occurrence", F.row_number().over(w).cast("long"))
+    occ = occurrence_number(qc, ["comparison_id", "side", "samplename"], ["row_pos"])
     keys = ["comparison_id", "samplename", "occurrence"]
     left = _side(occ, "left", "_l_", columns, keys).withColumn("_in_l", F.lit(True))
     right = _side(occ, "right", "_r_", columns, keys).withColumn("_in_r", F.lit(True))

@@ -80,6 +80,12 @@ def test_streaming_ingest_restart_and_replay(spark, scratch_dir):
     assert {r.specimen_id: r.age for r in ing.current_table().collect()}["s1"] == "30"
     audit = spark.read.parquet(os.path.join(work, "target", "audit"))
     assert {r.path: r.accepted for r in audit.collect()}["inbox/notes.txt"] is False
+    pointers = {r.specimen_id: r.assembly_fasta
+                for r in spark.read.parquet(os.path.join(work, "target", "pointers")).collect()}
+    assert set(pointers) == {"s1", "s2", "s3", "s9"}
+    assert all(os.path.isfile(path) for path in pointers.values())
+    with open(pointers["s3"], encoding="utf-8") as fh:
+        assert fh.read() == ">s3\nTT\n"
 
 
 def test_late_delivery_loses_to_later_arrival(spark):

@@ -69,3 +69,12 @@ def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
 def fresh_subdir(root: str, prefix: str) -> str:
     """A new, unique folder name below ``root`` for one run's output."""
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (such as a staging folder); nothing else may be passed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

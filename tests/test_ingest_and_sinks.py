@@ -200,3 +200,24 @@ def test_pruning_and_partial_aggregation(spark):
     scan = specimens.county_age_bin_counts_job(spark, sf_dir("sf0.001"))
     text = scan._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in text and "title" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_load_replace_is_all_or_nothing(spark, scratch_dir):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from genowatch.sinks.tables import load_replace
+
+    schema = StructType([StructField("specimen_id", StringType()), StructField("age", IntegerType())])
+    target = os.path.join(scratch_dir, "warehouse")
+    good = spark.createDataFrame([('{"specimen_id": "s1", "age": "34", "extra": "x"}',),
+                                  ('{"specimen_id": "s2", "age": ""}',)], "value string")
+    table = load_replace(good, schema, target)
+    assert sorted(tuple(r) for r in table.collect()) == [("s1", 34), ("s2", None)]
+    bad = spark.createDataFrame([('{"specimen_id": "s3", "age": "old"}',)], "value string")
+    try:
+        load_replace(bad, schema, target)
+        raise AssertionError("a value that does not fit must fail the load")
+    except ValueError as exc:
+        assert "age" in str(exc)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [("s1", 34), ("s2", None)]
+    assert sorted(os.listdir(scratch_dir)) == ["warehouse"]

@@ -29,6 +29,38 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def replace_chars(c: Column | str, chars: str, to: str) -> Column:
+    """Like ``translate``: each character of ``chars`` becomes the one at the same place in ``to``,
+    or is removed when ``to`` is shorter.
+
+    Spark's ``translate`` looks every character up in a map; a chain of plain
+    ``replace`` calls (a byte search per character) is several times faster on
+    long text such as sequences and author lists. When a target character is
+    itself replaced, the chain would differ from a simultaneous mapping, so
+    ``translate`` is used instead.
+    """
+    c = col_of(c)
+    if set(to) & set(chars) or len(set(chars)) != len(chars):
+        return F.translate(c, chars, to)
+    for i, ch in enumerate(chars):
+        c = F.replace(c, F.lit(ch), F.lit(to[i] if i < len(to) else ""))
+    return c
+
+
+def count_chars(c: Column | str, chars: str) -> Column:
+    """How many characters of ``c`` are among ``chars``.
+
+    Up to two characters are removed with ``replace``; larger sets with one
+    regular expression that removes whole runs at once.
+    """
+    c = col_of(c)
+    if len(chars) <= 2:
+        kept = replace_chars(c, chars, "")
+    else:
+        kept = F.regexp_replace(c, "[" + "".join("\\" + ch if ch in "\\]^-[" else ch for ch in chars) + "]+", "")
+    return F.length(c) - F.length(kept)
+
+
 def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Null when the cell is null or exactly one of the missing-value words."""
     c = col_of(c)
@@ -37,7 +69,7 @@ def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) ->
 
 def sanitize_id(c: Column | str) -> Column:
     """Turn every slash and pipe into an underscore."""
-    return F.translate(col_of(c), "/|", "__")
+    return replace_chars(c, "/|", "__")
 
 
 def strip_id_affixes(c: Column | str, text: str, n: int = 5) -> Column:
@@ -58,24 +90,24 @@ def drop_last_chars(c: Column, n: int) -> Column:
 
 def scrub_specimen_text(c: Column | str) -> Column:
     """Specimen-feed scrubbing: line feed and comma to space, 'Unknown' to 'unknown'."""
-    c = F.translate(col_of(c), "\n,", "  ")
+    c = replace_chars(c, "\n,", "  ")
     return F.replace(c, F.lit("Unknown"), F.lit("unknown"))
 
 
 def scrub_vendor_text(c: Column | str) -> Column:
     """Vendor-feed scrubbing: line feed to space, slash and comma to '_', 'Unknown' to 'unknown'."""
-    c = F.translate(col_of(c), "\n/,", " __")
+    c = replace_chars(c, "\n/,", " __")
     return F.replace(c, F.lit("Unknown"), F.lit("unknown"))
 
 
 def normalize_date_text(c: Column | str) -> Column:
     """Turn underscores into hyphens, without parsing the date."""
-    return F.translate(col_of(c), "_", "-")
+    return replace_chars(c, "_", "-")
 
 
 def swap_list_delimiter(c: Column | str) -> Column:
     """Turn pipes into commas in a delimited mutation list."""
-    return F.translate(col_of(c), "|", ",")
+    return replace_chars(c, "|", ",")
 
 
 def blank_sentinels(c: Column | str, values: Iterable[str] = SENTINEL_VALUES,

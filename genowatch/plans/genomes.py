@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import replace_chars
 from ..operators.sketch import (
     DEFAULT_K,
     DEFAULT_MARKER_SCALED,
@@ -46,7 +47,7 @@ def genome_file_members(catalog: DataFrame, reports: DataFrame, n: int = 1) -> D
 
 def one_sequence_per_accession(genomes: DataFrame) -> DataFrame:
     """``(accession, sequence)`` with line breaks removed; a repeated accession keeps its least sequence."""
-    seq = F.translate(F.col("sequence"), "\r\n", "")
+    seq = replace_chars(F.col("sequence"), "\r\n", "")
     return genomes.filter(F.col("accession").isNotNull() & F.col("sequence").isNotNull()) \
         .select("accession", seq.alias("sequence")) \
         .groupBy("accession").agg(F.min("sequence").alias("sequence"))

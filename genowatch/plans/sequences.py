@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import (
     col_of,
+    count_chars,
     drop_last_chars,
     null_if_missing,
+    replace_chars,
     sanitize_id,
     scrub_specimen_text,
 )
@@ -39,12 +41,7 @@ def header_description(header) -> F.Column:
 
 def unwrap_sequence(text) -> F.Column:
     """The sequence with every line feed and carriage return removed."""
-    return F.translate(col_of(text), "\r\n", "")
-
-
-def count_chars(c: F.Column, chars: str) -> F.Column:
-    """How many characters of ``c`` are among ``chars``."""
-    return F.length(c) - F.length(F.translate(c, chars, ""))
+    return replace_chars(text, "\r\n", "")
 
 
 def parse_fasta_records(records: DataFrame) -> DataFrame:

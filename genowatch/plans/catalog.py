@@ -62,6 +62,11 @@ def lineage_root(c: F.Column) -> F.Column:
     return F.substring_index(c, ".", 1)
 
 
+def roots_of_lineages(lineages: DataFrame, col: str = "name") -> DataFrame:
+    """Distinct lineage roots of a list of lineage names (such as a lineage catalog's entries)."""
+    return lineages.filter(F.col(col).isNotNull()).select(lineage_root(F.col(col)).alias("root")).distinct()
+
+
 def lineage_roots(catalog: DataFrame) -> DataFrame:
     """Distinct lineage roots and how many distinct lineages each covers."""
     return catalog.filter(F.col("lineage").isNotNull()) \
@@ -69,36 +74,44 @@ def lineage_roots(catalog: DataFrame) -> DataFrame:
         .agg(F.count_distinct("lineage").cast("long").alias("n_lineages"))
 
 
-def lineage_representatives(catalog: DataFrame, n: int = 1) -> DataFrame:
-    """Up to ``n`` complete genomes per lineage root, lowest accession first."""
+def lineage_representatives(catalog: DataFrame, n: int = 1, roots: DataFrame | None = None) -> DataFrame:
+    """Up to ``n`` complete genomes per lineage root, lowest accession first.
+
+    ``roots`` (a ``root`` column, for example the roots of a lineage catalog)
+    limits the roots that get representatives; by default every root named
+    in the catalog does.
+    """
     cand = catalog.filter(F.col("lineage").isNotNull() & (F.col("completeness") == "complete")) \
         .select(lineage_root(F.col("lineage")).alias("root"), "accession", "line_no", "lineage")
+    if roots is not None:
+        cand = cand.join(roots.select("root").distinct(), "root", "left_semi")
     top = top_n_per_group(cand, ["root"], ["accession", "line_no"], n)
     return top.select("root", F.col("rank").cast("int"), "accession", "lineage")
 
 
-def _accession_list_rows(catalog: DataFrame, n: int) -> DataFrame:
+def _accession_list_rows(catalog: DataFrame, n: int, roots: DataFrame | None = None) -> DataFrame:
     """Direct accessions then representatives, with sort keys for the list order."""
     direct = catalog.select("accession", "line_no", route_column().alias("route")) \
         .filter(F.col("route") == "direct") \
         .select("accession", F.lit("direct").alias("source"), F.lit(0).alias("_src"),
                 F.col("accession").alias("_k1"), F.col("line_no").cast("long").alias("_k2"))
-    reps = lineage_representatives(catalog, n).select(
+    reps = lineage_representatives(catalog, n, roots).select(
         "accession", F.lit("representative").alias("source"), F.lit(1).alias("_src"),
         F.col("root").alias("_k1"), F.col("rank").cast("long").alias("_k2"))
     return direct.unionByName(reps)
 
 
-def curate_accession_list(catalog: DataFrame, n: int = 1, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+def curate_accession_list(catalog: DataFrame, n: int = 1, chunk_size: int = DEFAULT_CHUNK_SIZE,
+                          roots: DataFrame | None = None) -> DataFrame:
     """The ordered download list: position from 0, accession, source and chunk from 1."""
-    rows = _accession_list_rows(catalog, n)
+    rows = _accession_list_rows(catalog, n, roots)
     positioned = row_position(rows, ["_src", "_k1", "_k2"], "pos")
     return assign_chunks(positioned, chunk_size).select("pos", "accession", "source", "chunk")
 
 
-def selected_accessions(catalog: DataFrame, n: int = 1) -> DataFrame:
+def selected_accessions(catalog: DataFrame, n: int = 1, roots: DataFrame | None = None) -> DataFrame:
     """Distinct accessions of the download list (no positions needed)."""
-    return _accession_list_rows(catalog, n).select("accession").distinct()
+    return _accession_list_rows(catalog, n, roots).select("accession").distinct()
 
 
 def segmented_accessions(catalog: DataFrame) -> DataFrame:
@@ -140,10 +153,11 @@ def merge_taxon_maps(virus: DataFrame, assembly: DataFrame) -> DataFrame:
     return keep_last(ranked, ["accession"], ["_rank"]).select("accession", "taxon")
 
 
-def accession_taxon_map(catalog: DataFrame, reports: DataFrame, n: int = 1) -> DataFrame:
+def accession_taxon_map(catalog: DataFrame, reports: DataFrame, n: int = 1,
+                        roots: DataFrame | None = None) -> DataFrame:
     """Organism name of every selected accession and assembly that has one."""
     taxa = merge_taxon_maps(taxon_names(reports, "virus"), taxon_names(reports, "assembly"))
-    wanted = selected_accessions(catalog, n).unionByName(
+    wanted = selected_accessions(catalog, n, roots).unionByName(
         segments_to_assemblies(catalog, reports).select(F.col("assembly_accession").alias("accession"))).distinct()
     return taxa.join(wanted, "accession", "left_semi")
 

@@ -13,6 +13,8 @@ written by one streaming task per file.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,28 @@ from ..operators.sketch import (
     sketch_summary,
 )
 from ..sinks.files import write_grouped_text_files
-from .catalog import segment_assembly_links, selected_accessions
+from ..sinks.files import write_id_list, write_tsv
+from .catalog import (
+    DEFAULT_CHUNK_SIZE,
+    accession_taxon_map,
+    curate_accession_list,
+    segment_assembly_links,
+    selected_accessions,
+)
 
 #: Extension of written genome files (nucleotide FASTA).
 GENOME_EXT = ".fna"
 
 
-def genome_file_members(catalog: DataFrame, reports: DataFrame, n: int = 1) -> DataFrame:
+def genome_file_members(catalog: DataFrame, reports: DataFrame, n: int = 1,
+                        roots: DataFrame | None = None) -> DataFrame:
     """``(file_key, kind, accession)``: the genome file each needed accession goes into.
 
     Selected accessions (direct and representatives) are files of their own
     (``kind = 'accession'``); segments linked to an assembly go into the
     assembly's file (``kind = 'assembly'``).
     """
-    single = selected_accessions(catalog, n).select(
+    single = selected_accessions(catalog, n, roots).select(
         F.col("accession").alias("file_key"), F.lit("accession").alias("kind"), "accession")
     grouped = segment_assembly_links(catalog, reports).select(
         F.col("assembly_accession").alias("file_key"), F.lit("assembly").alias("kind"), "accession")
@@ -94,3 +104,55 @@ def genome_similarity_sketch(files: DataFrame, k: int = DEFAULT_K, scaled: int =
 def genome_sketch_summary(index: DataFrame) -> DataFrame:
     """Kept and marker hashes per genome of the index."""
     return sketch_summary(index)
+
+
+@dataclass
+class GenomeCatalogRefresh:
+    """Everything one refresh of the genome catalog selects and gathers."""
+
+    accession_list: DataFrame
+    members: DataFrame
+    genome_files: DataFrame
+    missing: DataFrame
+    taxon_map: DataFrame
+
+
+def curate_genome_catalog(catalog: DataFrame, reports: DataFrame, genomes: DataFrame, n: int = 1,
+                          lineage_roots: DataFrame | None = None,
+                          chunk_size: int = DEFAULT_CHUNK_SIZE) -> GenomeCatalogRefresh:
+    """One refresh: the chunked accession list, genome files, missing genomes and the taxon map.
+
+    ``lineage_roots`` (a ``root`` column, see ``catalog.roots_of_lineages``)
+    limits which lineage roots get representatives. Nothing runs until a
+    result is evaluated or published.
+    """
+    members = genome_file_members(catalog, reports, n, lineage_roots)
+    return GenomeCatalogRefresh(
+        accession_list=curate_accession_list(catalog, n, chunk_size, lineage_roots),
+        members=members,
+        genome_files=catalog_genome_files(members, genomes),
+        missing=missing_genomes(members, genomes),
+        taxon_map=accession_taxon_map(catalog, reports, n, lineage_roots),
+    )
+
+
+def publish_genome_catalog(refresh: GenomeCatalogRefresh, out_dir: str) -> DataFrame:
+    """Write a refresh below ``out_dir`` and return the genome file statuses.
+
+    Layout: ``accessions/chunk=<n>/`` download lists in list order,
+    ``genomes/<key>.fna`` genome files, ``genome_status/`` one status row per
+    file (written once; the file list is made from it, so the files are
+    written exactly once), ``genome_files/`` the sorted names of the written
+    files, ``missing/`` members without a sequence and ``taxon_map/`` a headed
+    TSV sorted by accession.
+    """
+    spark = refresh.genome_files.sparkSession
+    out = out_dir.rstrip("/")
+    write_id_list(refresh.accession_list, f"{out}/accessions", "accession", chunk_col="chunk", order_by=["pos"])
+    write_genome_files(refresh.genome_files, f"{out}/genomes").write.mode("overwrite").parquet(f"{out}/genome_status")
+    status = spark.read.parquet(f"{out}/genome_status")
+    written = status.filter(F.col("status") == "written").select(F.concat("name", F.lit(GENOME_EXT)).alias("file"))
+    write_id_list(written, f"{out}/genome_files", "file", order_by=["file"])
+    refresh.missing.write.mode("overwrite").parquet(f"{out}/missing")
+    write_tsv(refresh.taxon_map, f"{out}/taxon_map", order_by=["accession"])
+    return status

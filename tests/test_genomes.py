@@ -161,3 +161,43 @@ def test_sketch_similarity_tracks_true_kmer_similarity():
         hb, _ = sketch.sketch_hashes(mutated, 21, 20, 50)
         est = np.intersect1d(ha, hb).size / np.union1d(ha, hb).size
         assert abs(est - true_j) < 0.05, (rate, est, true_j)
+
+
+def test_curate_and_publish_a_refresh(spark, scratch_dir):
+    from genowatch.plans import catalog as cat
+
+    catalog, reports = small_catalog(spark)
+    pandemic = "Betacoronavirus pandemicum"
+    catalog = catalog.unionByName(spark.createDataFrame([
+        ("R1", pandemic, "f", "GenBank", "complete", None, "B.1.1", 8),
+        ("R0", pandemic, "f", "GenBank", "complete", None, "B.2", 9),
+        ("R2", pandemic, "f", "GenBank", "complete", None, "BA.2", 10),
+        ("R3", pandemic, "f", "GenBank", "complete", None, "XBB.1", 11),
+    ], CATALOG_SCHEMA))
+    reports = reports.unionByName(spark.createDataFrame([
+        ("D1", "virus", ("Virus d1", 1), None, 6), ("GCA_10", "assembly", ("Segmented ten", 2), None, 7),
+        ("R3", "virus", ("Not selected", 3), None, 8),
+    ], REPORT_SCHEMA))
+    lineages = spark.createDataFrame([("B.1.1.7",), ("BA.5",), (None,)], "name string")
+    seqs = spark.createDataFrame([(a, "ACGT" * 3) for a in ("D1", "D2", "S1", "R0", "R2", "R3")],
+                                 "accession string, sequence string")
+    refresh = genomes.curate_genome_catalog(catalog, reports, seqs, n=1, chunk_size=2,
+                                            lineage_roots=cat.roots_of_lineages(lineages))
+    order = [(r.pos, r.accession, r.source, r.chunk) for r in refresh.accession_list.orderBy("pos").collect()]
+    # the repeated catalog row of D2 stays in the download list
+    assert order == [(0, "D1", "direct", 1), (1, "D2", "direct", 1), (2, "D2", "direct", 2),
+                     (3, "R0", "representative", 2), (4, "R2", "representative", 3)]
+    assert [tuple(r) for r in refresh.missing.collect()] == [("GCA_10", "assembly", "S2")]
+
+    out = os.path.join(scratch_dir, "refresh")
+    status = {r.name: r.n_records for r in genomes.publish_genome_catalog(refresh, out).collect()}
+    assert status == {"D1": 1, "D2": 1, "R0": 1, "R2": 1, "GCA_10": 1}
+    chunk2 = [n for n in os.listdir(os.path.join(out, "accessions", "chunk=2")) if n.startswith("part-")]
+    lines = [ln for n in sorted(chunk2) for ln in open(os.path.join(out, "accessions", "chunk=2", n)).read().split()]
+    assert lines == ["D2", "R0"]
+    listed = [ln for n in sorted(os.listdir(os.path.join(out, "genome_files"))) if n.startswith("part-")
+              for ln in open(os.path.join(out, "genome_files", n)).read().split()]
+    assert listed == ["D1.fna", "D2.fna", "GCA_10.fna", "R0.fna", "R2.fna"]
+    assert sorted(os.listdir(os.path.join(out, "genomes"))) == sorted(listed)
+    taxa = spark.read.options(sep="\t", header="true").csv(os.path.join(out, "taxon_map"))
+    assert sorted(tuple(r) for r in taxa.collect()) == [("D1", "Virus d1"), ("GCA_10", "Segmented ten")]

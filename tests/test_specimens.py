@@ -158,3 +158,32 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(specimens.cleanse_specimen_metadata(df.coalesce(1)).collect())
     many = sorted(specimens.cleanse_specimen_metadata(df.repartition(7, F.rand(3))).collect())
     assert one == many
+
+
+def test_cleanse_from_a_delivered_tsv_file(spark, scratch_dir):
+    import os
+
+    from genowatch.sources.readers import read_delimited
+
+    header = ["strain", "virus", "date", "location", "age", "pangolin_lineage", "authors", "date_submitted",
+              "vendor"]
+    lines = [
+        ["hCoV-19/USA/CA-LAB-7/2021", "ncov", "2021_03_04", "Alder", "49 years", "B.1", '"Doe,\nUnknown Lab"',
+         "2021-03-10", "LabCo"],
+        ["a/b", "ncov", "2021-03", "NA", "0-4", "B.2", "Roe", "2021-04-01", "LabCo"],
+        ["a_b", "ncov", "2021-05-05", "Birch", "70", "B.3", "Poe", "2021-05-09", "LabCo"],
+        ["x/1", "ncov", "", "Cedar", "65+", "N/A", "", "2021-06-01", "LabCo"],
+    ]
+    path = os.path.join(scratch_dir, "delivery.metadata.tsv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\t".join(header) + "\n" + "".join("\t".join(r) + "\n" for r in lines))
+    raw = read_delimited(spark, path, sep="\t").withColumn("delivery_id", F.lit(1).cast("long"))
+    out = {r.specimen_id: r for r in specimens.cleanse_specimen_metadata(raw).collect()}
+    assert set(out) == {"hCoV-19_USA_CA-LAB-7_2021", "a_b", "x_1"}
+    first = out["hCoV-19_USA_CA-LAB-7_2021"]
+    assert (first.collection_date, first.age, first.age_bins, first.authors) == (
+        "2021-03-04", "49", "18-49", "Doe  unknown Lab")
+    assert (out["a_b"].age, out["a_b"].county, out["a_b"].collection_date) == ("4", "unknown", "2021-03")
+    assert (out["x_1"].collection_date, out["x_1"].age_bins, out["x_1"].pango_lineage) == (
+        "unknown", "unknown", "unknown")
+    assert "sequencing_lab" not in specimens.cleanse_specimen_metadata(raw).columns

@@ -11,7 +11,9 @@ marks the marker hashes used for quick screening.
 
 Hashing runs in ``mapInPandas`` tasks, vectorized with numpy over each
 sequence (k vector steps per sequence, no per-k-mer Python); Spark partitions
-the sequences and removes repeated hashes with one aggregate.
+the sequences and removes repeated hashes with one aggregate. Sessions built
+with ``session.build_session`` bound Arrow batches in bytes, so a batch of
+long genomes stays small in the Python worker.
 """
 
 from __future__ import annotations

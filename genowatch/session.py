@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC clock, adaptive execution with skew-join
-#: splitting, and no web UI.
+#: splitting, Arrow batches bounded in bytes as well as rows (a batch of long
+#: genome sequences must not reach gigabytes in a Python worker), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(256 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 

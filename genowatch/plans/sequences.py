@@ -176,9 +176,12 @@ def delivery_collision_audit(metadata: DataFrame, records: DataFrame) -> DataFra
 
 
 def read_fasta(spark: SparkSession, paths: str | list[str], skip_comments: bool = False,
-               drop_empty: bool = False) -> DataFrame:
+               drop_empty: bool = False, with_path: bool = False) -> DataFrame:
     """Read FASTA files into ``(file_name, record_no, header, sequence_text)`` rows.
 
+    With ``with_path`` a last column ``file_path`` holds each record's full
+    file path (names can repeat across folders).
+
     Files are split on the record separator ``\\n>``, which Spark's text source
     handles across input splits, so a large uncompressed file is read in
     parallel. ``record_no`` counts records from 1 within each file, computed
@@ -201,17 +204,19 @@ def read_fasta(spark: SparkSession, paths: str | list[str], skip_comments: bool
     chunks = chunks.filter(~is_first | F.col("value").startswith(">"))
     body = F.when(is_first, F.expr("substring(value, 2)")).otherwise(F.col("value"))
     rec = chunks.select(
-        "file_name", (F.col("_pos") - F.col("_first") + F.col("_starts")).alias("_n"), body.alias("_body"),
-        F.col("_first"), F.col("_pos"))
+        "file_path", "file_name", (F.col("_pos") - F.col("_first") + F.col("_starts")).alias("_n"),
+        body.alias("_body"), F.col("_first"), F.col("_pos"))
     rec = rec.select(
-        "file_name", "_n",
+        "file_path", "file_name", "_n",
         F.regexp_replace(F.regexp_extract("_body", r"^([^\n]*)", 1), r"\r$", "").alias("header"),
         F.regexp_extract("_body", r"(?s)^[^\n]*\n?(.*)$", 1).alias("sequence_text"))
     if skip_comments:
         rec = rec.withColumn("sequence_text", F.regexp_replace("sequence_text", r"(?m)^#[^\n]*(\n|$)", ""))
     if drop_empty:
         rec = rec.filter(F.length(unwrap_sequence("sequence_text")) > 0)
-    return rec.select("file_name", F.col("_n").cast("long").alias("record_no"), "header", "sequence_text")
+    out = rec.select("file_name", F.col("_n").cast("long").alias("record_no"), "header", "sequence_text",
+                     "file_path")
+    return out if with_path else out.drop("file_path")
 
 
 # --- jobs over a folder of tables -------------------------------------------

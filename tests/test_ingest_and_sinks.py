@@ -221,3 +221,39 @@ def test_load_replace_is_all_or_nothing(spark, scratch_dir):
         assert "age" in str(exc)
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [("s1", 34), ("s2", None)]
     assert sorted(os.listdir(scratch_dir)) == ["warehouse"]
+
+
+def test_streaming_ingest_reads_members_from_delivered_archives(spark, scratch_dir):
+    import io
+    import tarfile
+
+    meta, recs = member_tables(spark)
+    meta_rows, rec_rows = meta.collect(), recs.collect()
+    names = META_COLS[:-2]
+    folder = os.path.join(scratch_dir, "deliveries")
+    os.makedirs(folder)
+    rows = []
+    for d, minute in ((1, 1), (2, 3), (3, 5)):
+        base = f"gisaid_auspice_input_{d}"
+        tsv = "\t".join(names) + "\n" + "".join(
+            "\t".join(r[c] for c in names) + "\n" for r in sorted(meta_rows, key=lambda r: r.line_no)
+            if r.delivery_id == d)
+        fasta = "".join(f">{r.header}\n{r.sequence_text}" for r in sorted(rec_rows, key=lambda r: r.record_no)
+                        if r.delivery_id == d)
+        path = os.path.join(folder, f"{base}.tar")
+        with tarfile.open(path, "w") as tf:
+            for member, text in ((f"{base}/{base}.metadata.tsv", tsv), (f"{base}/{base}.sequences.fasta", fasta)):
+                data = text.encode("utf-8")
+                info = tarfile.TarInfo(member)
+                info.size = len(data)
+                tf.addfile(info, io.BytesIO(data))
+        rows.append((path, f"{base}.tar", 100, dt.datetime(2024, 1, 1, 0, minute), d))
+    rows.append((os.path.join(folder, "notes.txt"), "notes.txt", 5, dt.datetime(2024, 1, 1, 0, 2), None))
+    inbox = os.path.join(scratch_dir, "inbox")
+    arrivals(spark, rows).coalesce(1).write.parquet(os.path.join(inbox, "part1"))
+    ing = ingest.run_ingest(spark, inbox + "/*", None, None, os.path.join(scratch_dir, "run"),
+                            unpack_archives=True)
+    replay = ingest.replay_deliveries(arrivals(spark, rows), meta, recs)
+    assert sorted(ing.current_table().collect()) == sorted(replay.collect())
+    status = spark.read.parquet(os.path.join(scratch_dir, "run", "target", "member_status"))
+    assert status.filter("status = 'extracted'").count() == 6

@@ -159,3 +159,30 @@ def test_interface_drift_fixture(spark):
     conflicts = {(r.dependent, r.name): list(r.types) for r in drift.type_conflicts(st).collect()}
     assert conflicts == {("wf/a.wdl", "depth"): ["Float", "Int"]}
     assert {r.target for r in drift.targets_without_dependents(st).collect()} == set()
+
+
+def test_compare_two_result_tsv_files(spark, scratch_dir):
+    import os
+
+    from genowatch.sources.readers import read_delimited
+
+    def write(name, text):
+        path = os.path.join(scratch_dir, name)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        return path
+
+    left = write("left.tsv", "samplename\tnumber_N\tpango_lineage\tnotes\n"
+                             "s1\t1\tB.1\tx\ns2\t20\tB.2\ty\ns3\tNA\tB.3\tz\n")
+    right = write("right.tsv", "samplename\tnumber_N\tpango_lineage\tnotes\n"
+                               "s1\t1.0\tB.1\tq\ns2\t21\tB.2 \tr\ns3\t\tB.3\ts\n")
+    result = compare.compare_tables(read_delimited(spark, left, sep="\t"), read_delimited(spark, right, sep="\t"),
+                                    order="line_no")
+    diffs = {r.column_name: r.n_diffs for r in result.diff_counts.collect()}
+    assert diffs["number_N"] == 1 and diffs["pango_lineage"] == 1
+    cells = {(r.row_pos, r.column_name): (r.self, r.other) for r in result.cells.collect()}
+    assert cells[(1, "number_N")] == ("EXACT_MATCH", "EXACT_MATCH")
+    assert cells[(2, "number_N")] == ("20", "21")
+    assert cells[(2, "pango_lineage")] == ("B.2", "B.2 ")
+    assert cells[(3, "number_N")] == ("EXACT_MATCH", "EXACT_MATCH")
+    assert result.same_dropped_columns

@@ -187,3 +187,32 @@ def test_cleanse_from_a_delivered_tsv_file(spark, scratch_dir):
     assert (out["x_1"].collection_date, out["x_1"].age_bins, out["x_1"].pango_lineage) == (
         "unknown", "unknown", "unknown")
     assert "sequencing_lab" not in specimens.cleanse_specimen_metadata(raw).columns
+
+
+def test_vendor_cleansing_from_delivered_csv_files(spark, scratch_dir):
+    import os
+
+    from genowatch.sources.readers import read_delimited
+
+    batch = os.path.join(scratch_dir, "vendor", "b1.csv")
+    os.makedirs(os.path.dirname(batch))
+    with open(batch, "w", encoding="utf-8", newline="") as fh:
+        fh.write("vendor_accession,collection_date,zip,state,vendor,GISAID_accession,clade_Nextclade_clade,"
+                 "lineage_PANGO_lineage,extra\n"
+                 'v1,3/4/2021,00101-1234,LA,"Lab,Inc",EPI1,20A,B.1,x\n'
+                 "v2,2021_03_04,00102,LA,A/B,EPI2,20B,B.2,x\n"
+                 "v3,,99999,LA,Unknown,EPI3,20C,B.3,x\n"
+                 "v2,2021_03_04,00102,LA,A/B,EPI2,20B,B.2,x\n")
+    zip_file = os.path.join(scratch_dir, "zips.csv")
+    with open(zip_file, "w", encoding="utf-8", newline="") as fh:
+        fh.write("zip_code,county\n00101,Alder\n00102,Birch\n00102,Cedar \n")
+    raw = read_delimited(spark, batch).withColumn("batch_file", F.element_at(F.split("file_path", "/"), -1))
+    zips = read_delimited(spark, zip_file)
+    out = vendor.cleanse_vendor_metadata(raw, zips)
+    got = sorted((r.line_no, r.specimen_id, r.zip, r.county, r.collection_date, r.sequencing_lab)
+                 for r in out.collect())
+    assert got == [(1, "v1", "00101-1234", "Alder", "3-4-2021", "Lab_Inc"),
+                   (2, "v2", "00102", "Cedar ", "2021-03-04", "A_B"),
+                   (3, "v3", "99999", "unknown", "unknown", "unknown"),
+                   (4, "v2", "00102", "Cedar ", "2021-03-04", "A_B")]
+    assert "extra" not in out.columns

@@ -22,6 +22,24 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _fix_partitions(tagged: DataFrame) -> DataFrame:
+    """Checkpoint range-partitioned, tagged rows into the session's checkpoint folder.
+
+    Spark samples range bounds with a seed that changes between executions,
+    so two reads of the same range-partitioned plan may split rows
+    differently; the order operators read their tagged rows twice (for
+    per-partition totals and for the rows), so the rows are written once
+    first. The folder must be shared storage on a cluster.
+    """
+    from ..session import checkpoint_root
+
+    root = checkpoint_root(tagged.sparkSession)
+    sc = tagged.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return tagged.checkpoint(eager=True)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                descending: bool = False) -> DataFrame:
     """One row per ``keys``: the row with the least ``order`` (greatest if ``descending``).
@@ -65,19 +83,16 @@ def row_position(df: DataFrame, order: Sequence[str | Column], pos_col: str = "p
     Rows are range-partitioned and sorted on ``order``; each row's index within
     its partition is added to the total count of all earlier partitions. The
     per-partition counts form a table with one row per partition, so the
-    broadcast is bounded by the partition count, not by the data. When the
-    session has a checkpoint folder, the tagged rows are checkpointed there so
-    the positions stay fixed if a task is retried; without one, both uses of
-    the tagged rows read the same range-partitioned shuffle output, whose
-    partitions and sort order are deterministic for a total order.
+    broadcast is bounded by the partition count, not by the data. The tagged
+    rows are checkpointed into the session's ``spark.checkpoint.dir`` (which
+    must be set) so that both uses see the same partitions and the positions
+    stay fixed when a task is retried.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *_cols(order)).sortWithinPartitions(*_cols(order))
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    if spark.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
+    tagged = _fix_partitions(ordered.withColumn("_pid", F.spark_partition_id())
+                             .withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -100,17 +115,15 @@ def running_aggregate(df: DataFrame, order: Sequence[str | Column], value: str,
     all earlier partitions (a table with one row per partition, broadcast) are
     folded in. With ``inclusive`` the row's own value counts; without it the
     first row gets null. Like ``row_position`` the partitioned rows are
-    checkpointed when the session has a checkpoint folder, so both uses see
-    the same partitions.
+    checkpointed into the session's checkpoint folder, so both uses see the
+    same partitions.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *_cols(order)).withColumn("_pid", F.spark_partition_id())
-    if spark.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
+    tagged = _fix_partitions(df.repartitionByRange(n, *_cols(order)).withColumn("_pid", F.spark_partition_id()))
     upto = 0 if inclusive else -1
     local = tagged.withColumn(
         "_local", agg(value).over(Window.partitionBy("_pid").orderBy(*_cols(order))
@@ -148,9 +161,7 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full = [*_cols(keys), *_cols(order)]
-    tagged = df.repartitionByRange(n, *full).withColumn("_pid", F.spark_partition_id())
-    if spark.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
+    tagged = _fix_partitions(df.repartitionByRange(n, *full).withColumn("_pid", F.spark_partition_id()))
     local = tagged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid", *keys).orderBy(*_cols(order))))
     counts = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))

@@ -39,11 +39,6 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
-def remove(path: str) -> None:
-    fs, p = resolve(path)
-    fs.delete_file(p)
-
-
 def open_read(path: str):
     """A seekable binary input stream."""
     fs, p = resolve(path)

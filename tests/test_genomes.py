@@ -201,3 +201,9 @@ def test_curate_and_publish_a_refresh(spark, scratch_dir):
     assert sorted(os.listdir(os.path.join(out, "genomes"))) == sorted(listed)
     taxa = spark.read.options(sep="\t", header="true").csv(os.path.join(out, "taxon_map"))
     assert sorted(tuple(r) for r in taxa.collect()) == [("D1", "Virus d1"), ("GCA_10", "Segmented ten")]
+
+
+def test_sketch_plan_hashes_in_arrow_batches(spark):
+    df = spark.createDataFrame([("G1", "ACGT" * 30)], "genome_id string, sequence string")
+    plan = sketch.sketch_sequences(df)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "BatchEvalPython" not in plan and "HashAggregate" in plan

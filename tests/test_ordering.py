@@ -52,3 +52,27 @@ def test_occurrence_number_splits_a_hot_key(spark):
         seen[(name, side)] = seen.get((name, side), 0) + 1
         want[pos] = seen[(name, side)]
     assert got == want
+
+
+def test_order_operators_need_a_checkpoint_folder():
+    from genowatch.operators.ordering import _fix_partitions
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        def getCheckpointDir(self):
+            return None
+
+        def getConf(self):
+            return Conf()
+
+    class Session:
+        sparkContext = Context()
+
+    class Frame:
+        sparkSession = Session()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        _fix_partitions(Frame())

@@ -10,6 +10,9 @@ DataFrame transforms that run unchanged on a laptop or a large cluster:
 * ``sinks``      Writers for TSV, NDJSON, FASTA, ID lists, grouped files and tagged snapshots.
 * ``plans``      End-to-end jobs built from the pieces above.
 * ``streaming``  Structured Streaming ingest of arriving delivery archives.
+
+``python -m genowatch list`` names every job; ``python -m genowatch run`` runs
+one over a folder of tables.
 """
 
 __version__ = "0.1.0"

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are rewritten by alternating large and small stars until nothing
     changes; every node then points at its root. Each round writes its links to
     the session's checkpoint folder, so the plan stays short. Nodes without a
-    link to another node are not returned.
+    link to another node are not returned, nor are the roots themselves.
     """
     links = links.toDF("a", "b").filter("a != b").distinct().checkpoint()
     seen = None

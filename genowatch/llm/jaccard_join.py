@@ -252,6 +252,19 @@ def near_duplicate_documents(documents: DataFrame, doc_id: str = "doc_id", text:
     return rooted.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: each group keeps the row with the least id, and of rows with that id the least by text.
+
+    Documents with an empty set are no duplicates and all stay.
+    """
+    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn("_set", shingle_set(F.col("text"))["set_key"])
+    roots = similar_sets(documents.select("text")).toDF("_node", "_root")
+    keys = rows.select("doc_id", "_row", "_set").filter("_set is not null").join(roots, F.col("_set") == F.col("_node"), "left")
+    first = keys.groupBy(F.coalesce("_root", "_set").alias("_group")).agg(F.min(F.struct("doc_id", "_row")).alias("_first")).select("_first._row")
+    chosen = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    return chosen.union(rows.filter("_set is null")).select(*documents.columns)
+
+
 def document_components_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicate_documents(read_table(spark, folder, "documents"))

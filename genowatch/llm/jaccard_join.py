@@ -262,7 +262,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     keys = rows.select("doc_id", "_row", "_set").filter("_set is not null").join(roots, F.col("_set") == F.col("_node"), "left")
     first = keys.groupBy(F.coalesce("_root", "_set").alias("_group")).agg(F.min(F.struct("doc_id", "_row")).alias("_first")).select("_first._row")
     chosen = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"])
-    return chosen.union(rows.filter("_set is null")).select(*documents.columns)
+    return chosen.unionByName(rows.filter("_set is null")).select(*documents.columns)
 
 
 def document_components_job(spark: SparkSession, folder: str) -> DataFrame:

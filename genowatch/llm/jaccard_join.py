@@ -148,7 +148,7 @@ def _sets_with_partners(texts: DataFrame) -> DataFrame:
     There are a few column blocks for each shuffle partition of the session.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(16, 1 << (2 * partitions).bit_length())
+    count = max(64, 1 << (2 * partitions).bit_length())
     blocks = texts.mapInArrow(lambda batches: _column_blocks(batches, count), "block int, shingles binary, owners binary, set_keys binary, sizes binary, shared binary")
     counts = blocks.groupBy("block").applyInArrow(_shared_counts, "set_key bigint, size bigint, shared bigint")
     least_margin = F.floor(F.col("size") * (SIMILAR_PERCENT / 100) * _MARGIN)

@@ -248,7 +248,7 @@ def near_duplicate_documents(documents: DataFrame, doc_id: str = "doc_id", text:
     measured = documents.select(F.col(doc_id).alias("doc_id"), shingle_set(F.col(text)).alias("s")).select("doc_id", "s.n_shingles", "s.set_key")
     components = similar_sets(documents.select(text))
     rooted = measured.join(components.select(F.col("node").alias("set_key"), "root"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key")).checkpoint()
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")).filter("root is not null")
+    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")).filter("root is not null").checkpoint()
     return rooted.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -25,8 +25,8 @@ from genowatch.session import read_table
 TOXIC_SCORE = 0.7
 PASSAGE_WORDS = 8
 GRAMS = (4, 5)
-#: Training texts that must have an n-gram: this many, and one in so many of all.
-LEAST_TEXTS, LEAST_SHARE = 3, 200
+#: Training texts that must have an n-gram: this many, and one for each so many toxic texts.
+LEAST_TEXTS, LEAST_SHARE = 3, 100
 _BUCKET_BITS = 17
 _DIMENSIONS = 8
 _ROUNDS = 5
@@ -78,7 +78,7 @@ class ToxicityModel:
             return self
         gram, size, owner = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owners)
         bounds = np.concatenate(([0], np.cumsum(size)))
-        self.common = self._common(gram, np.repeat(owner, size))
+        self.common = self._common(gram, np.repeat(owner, size), max(LEAST_TEXTS, labels.sum() / LEAST_SHARE))
         toxic = labels[owner] == 1
         pools = [np.flatnonzero(toxic & (size > 0)), np.flatnonzero(~toxic & (size > 0))]
         optimiser, rng = Adam(self.weights, 0.03), np.random.default_rng(11)
@@ -94,9 +94,9 @@ class ToxicityModel:
         return self
 
     @staticmethod
-    def _common(gram: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    def _common(gram: np.ndarray, owner: np.ndarray, least: float) -> np.ndarray:
         pairs = np.unique(gram.astype(np.int64) << 32 | owner)
-        return (np.bincount(pairs >> 32, minlength=1 << _BUCKET_BITS) >= max(LEAST_TEXTS, len(np.unique(owner)) / LEAST_SHARE)).astype(np.float32)[:, None]
+        return (np.bincount(pairs >> 32, minlength=1 << _BUCKET_BITS) >= least).astype(np.float32)[:, None]
 
     def _step(self, optimiser: Adam, gram: np.ndarray, bounds: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> None:
         count = bounds[rows + 1] - bounds[rows]

@@ -1,31 +1,10 @@
-"""Join helpers: size-checked broadcast lookups and keyed upserts."""
+"""Keyed upserts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup (in rows) that is broadcast to every task. Lookups such as a
-#: ZIP-to-county table are a few thousand rows; anything above this bound is
-#: joined with a shuffle instead (where adaptive execution can still split
-#: skewed keys).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``df`` to a lookup table, broadcasting it only when its size is proven small.
-
-    The lookup's row count is checked first (one cheap job over the lookup
-    only). Beyond ``max_rows`` a regular shuffle join is planned.
-    """
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= max_rows else lookup
-    return df.join(side, on, how)
-
-
 def upsert_entities(current: DataFrame, updates: DataFrame, key: str,
                     present_col: str = "_present") -> DataFrame:
     """Merge ``updates`` into ``current`` by ``key``.

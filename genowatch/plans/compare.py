@@ -36,7 +36,7 @@ TEXT_COLUMNS = (
 COMPARED_COLUMNS = NUMERIC_COLUMNS + TEXT_COLUMNS
 MATCH = "EXACT_MATCH"
 # A plain decimal number (optional sign, fraction and exponent; no spaces).
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def cells_equal(a: F.Column, b: F.Column, numeric: bool) -> F.Column:
@@ -187,7 +187,10 @@ def compare_tables(left: DataFrame, right: DataFrame, key: str | None = None,
     outside ``columns`` are dropped on both sides; whether both sides dropped
     the same ordered list of columns is reported.
     """
-    kept = [c for c in columns if c in left.columns and c in right.columns]
+    one_sided = [c for c in columns if (c in left.columns) != (c in right.columns)]
+    if one_sided:
+        raise ValueError(f"only one table has these compared columns: {', '.join(one_sided)}")
+    kept = [c for c in columns if c in left.columns]
     dropped_l = [c for c in left.columns if c not in columns and c != order]
     dropped_r = [c for c in right.columns if c not in columns and c != order]
     if key is None:

@@ -154,5 +154,5 @@ def publish_genome_catalog(refresh: GenomeCatalogRefresh, out_dir: str) -> DataF
     written = status.filter(F.col("status") == "written").select(F.concat("name", F.lit(GENOME_EXT)).alias("file"))
     write_id_list(written, f"{out}/genome_files", "file", order_by=["file"])
     refresh.missing.write.mode("overwrite").parquet(f"{out}/missing")
-    write_tsv(refresh.taxon_map, f"{out}/taxon_map", order_by=["accession"])
+    write_tsv(refresh.taxon_map, f"{out}/taxon_map", order_by=["accession"], rename={"accession": "#accession"})
     return status

@@ -141,7 +141,9 @@ def sequence_metadata_match(metadata: DataFrame, records: DataFrame) -> DataFram
     """Per delivery: specimen IDs with both metadata and sequence, or only one of them."""
     m = metadata_ids(metadata).withColumn("_m", F.lit(True))
     s = record_ids(records).withColumn("_s", F.lit(True))
-    both = m.join(s, ["delivery_id", "id"], "full_outer")
+    deliveries = metadata.select("delivery_id").union(records.select("delivery_id")).distinct()
+    both = m.join(s, ["delivery_id", "id"], "full_outer") \
+        .unionByName(deliveries, allowMissingColumns=True)  # a delivery without any ID has a row of zeros
     return both.groupBy("delivery_id").agg(
         F.count_if(F.col("_m") & F.col("_s")).cast("long").alias("n_both"),
         F.count_if(F.col("_m") & F.col("_s").isNull()).cast("long").alias("n_metadata_only"),

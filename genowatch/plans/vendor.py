@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import base_zip, normalize_date_text, null_if_missing, scrub_vendor_text
 from ..operators.columns import keep_columns, map_string_cells, rename_columns
-from ..operators.joins import lookup_join
 from ..session import read_table
 from .profiles import VENDOR_KEEP, VENDOR_RENAMES
 
@@ -38,7 +37,7 @@ def cleanse_vendor_metadata(raw: DataFrame, zips: DataFrame) -> DataFrame:
     df = df.withColumn("_base_zip", base_zip(F.col("zip")))
     df = rename_columns(df, VENDOR_RENAMES)
     df = keep_columns(df, [c for c in VENDOR_KEEP if c != "county"], extra=("_base_zip",) + VENDOR_ORDER)
-    joined = lookup_join(df, lookup, "_base_zip", "left")
+    joined = df.join(lookup, "_base_zip", "left")
     entity_cols = [c for c in df.columns if c not in ("_base_zip",) + VENDOR_ORDER] + ["county"]
 
     def clean(c: str):
@@ -61,9 +60,9 @@ def vendor_zip_quality(raw: DataFrame, zips: DataFrame) -> DataFrame:
     per_zip = raw.groupBy("zip").agg(F.count(F.lit(1)).cast("long").alias("n_rows")) \
         .withColumn("base", base_zip(F.col("zip")))
     known = zips.select(F.col("zip_code").alias("base")).distinct().withColumn("_known", F.lit(True))
-    checked = lookup_join(per_zip, known, "base", "left")
+    checked = per_zip.join(known, "base", "left")
     status = (F.when(F.col("zip").isNull(), F.lit("missing"))
-              .when(~F.col("base").rlike(r"^[0-9]{5}$"), F.lit("malformed"))
+              .when(~F.col("base").rlike(r"^[0-9]{5}\z"), F.lit("malformed"))
               .when(F.col("_known").isNull(), F.lit("unmatched"))
               .otherwise(F.lit("ok")))
     return checked.select("zip", "base", status.alias("status"), "n_rows")

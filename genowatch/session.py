@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,19 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
-    """Use the session's checkpoint folder, or ``local_default`` when none is set (local runs)."""
-    sc = spark.sparkContext
-    value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        os.makedirs(local_default, exist_ok=True)
-        sc.setCheckpointDir(local_default)
-        value = sc.getCheckpointDir() or local_default
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(value)
-    return value.rstrip("/")
-
-
 def fresh_subdir(root: str, prefix: str) -> str:
     """A new, unique folder name below ``root`` for one run's output."""
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -66,15 +66,15 @@ def test_streaming_ingest_restart_and_replay(spark, scratch_dir):
     t3 = {r.specimen_id: (r.age, r.metadata_delivery_id, r.sequence_delivery_id)
           for r in ing.current_table().collect()}
     assert t3 == {"s1": ("30", 2, 1), "s2": ("40", 1, 1), "s3": ("50", 2, 2), "s9": (None, None, 2)}
-    before = ing.committed_batches()
+    before = ing.last_committed()
     ing = ingest.run_ingest(spark, inbox + "/*", meta, recs, work)  # restart with nothing new
-    assert ing.committed_batches() == before
+    assert ing.last_committed() == before
     replay = ingest.replay_deliveries(arrivals(spark, [event("gisaid_auspice_input_1.tar", 1, 1),
                                                        event("notes.txt", 2, None),
                                                        event("gisaid_auspice_input_2.tar", 3, 2)]), meta, recs)
     assert sorted(replay.collect()) == sorted(ing.current_table().collect())
     # a replayed micro-batch rewrites the same state
-    last = max(ing.committed_batches())
+    last = ing.last_committed()
     events = spark.read.parquet(os.path.join(inbox, "part3"))
     ing.process_batch(events, last)
     assert {r.specimen_id: r.age for r in ing.current_table().collect()}["s1"] == "30"
@@ -95,11 +95,23 @@ def test_late_delivery_loses_to_later_arrival(spark):
     assert table["s1"] == "10"  # delivery 1 arrived later, so it wins
     late = ingest.late_arrivals(ev).collect()
     assert [(r.delivery_id, r.lateness_seconds) for r in late] == [(2, 240)]
-    state = None
-    for rows in ([event("gisaid_auspice_input_1.tar", 5, 1)], [event("gisaid_auspice_input_2.tar", 1, 2)]):
-        upd = ingest.entity_updates(ingest.accepted_deliveries(arrivals(spark, rows)), meta, recs)
-        state = ingest.merge_entity_state(state, upd)
-    assert {r.specimen_id: r.age for r in ingest.published_entities(state).collect()}["s1"] == "10"
+
+
+def test_a_path_that_comes_again_earlier_moves_its_delivery(spark, scratch_dir):
+    meta, recs = member_tables(spark)
+    inbox, work = os.path.join(scratch_dir, "inbox-again"), os.path.join(scratch_dir, "again")
+    first = [event("gisaid_auspice_input_1.tar", 10, 1), event("gisaid_auspice_input_2.tar", 5, 2)]
+    again = [event("gisaid_auspice_input_1.tar", 1, 1)]
+    write_events(spark, inbox, first, 1)
+    ing = ingest.run_ingest(spark, inbox + "/*", meta, recs, work)
+    assert {r.specimen_id: r.age for r in ing.current_table().collect()}["s1"] == "10"
+    write_events(spark, inbox, again, 2)
+    ing = ingest.run_ingest(spark, inbox + "/*", meta, recs, work)
+    assert {r.specimen_id: r.age for r in ing.current_table().collect()}["s1"] == "30"
+    replay = ingest.replay_deliveries(arrivals(spark, first + again), meta, recs)
+    assert sorted(ing.current_table().collect()) == sorted(replay.collect())
+    warehouse = spark.read.parquet(os.path.join(work, "target", "warehouse"))
+    assert {r.specimen_id: r.age for r in warehouse.collect()}["s1"] == 30
 
 
 def test_set_mode_and_history(spark, scratch_dir):

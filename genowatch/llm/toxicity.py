@@ -65,20 +65,21 @@ class ToxicityModel:
                         "classes": rng.normal(0, 1, (_DIMENSIONS, 2)).astype(np.float32), "bias": np.zeros(2, np.float32)}
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-        grams, sizes, owners = [], [], []
+        grams, sizes, owners, texts_with = [], [], [], np.zeros(1 << _BUCKET_BITS, np.int64)
         for rows, data, offsets in text_slices(texts):
             parts, first, owner = _passages(data, offsets)
             at = np.concatenate([a for a, _ in parts])
             passage = np.searchsorted(first, at, "right") - 1
             order = np.argsort(passage, kind="stable")
             grams.append(np.concatenate([b for _, b in parts])[order].astype(np.int32))
+            texts_with += np.bincount(np.unique(grams[-1].astype(np.int64) << 32 | owner[passage[order]]) >> 32, minlength=len(texts_with))
             sizes.append(np.bincount(passage, minlength=len(first)))
             owners.append(owner + rows.start)
         if not grams:
             return self
         gram, size, owner = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owners)
         bounds = np.concatenate(([0], np.cumsum(size)))
-        self.common = self._common(gram, np.repeat(owner, size), max(LEAST_TEXTS, labels.sum() / LEAST_SHARE))
+        self.common = (texts_with >= max(LEAST_TEXTS, labels.sum() / LEAST_SHARE)).astype(np.float32)[:, None]
         toxic = labels[owner] == 1
         pools = [np.flatnonzero(toxic & (size > 0)), np.flatnonzero(~toxic & (size > 0))]
         optimiser, rng = Adam(self.weights, 0.03), np.random.default_rng(11)
@@ -93,11 +94,6 @@ class ToxicityModel:
             pools = [np.flatnonzero(toxic & worst_passage), np.flatnonzero(~toxic & worst_passage), np.flatnonzero(~toxic & (size > 0))]
         return self
 
-    @staticmethod
-    def _common(gram: np.ndarray, owner: np.ndarray, least: float) -> np.ndarray:
-        pairs = np.unique(gram.astype(np.int64) << 32 | owner)
-        return (np.bincount(pairs >> 32, minlength=1 << _BUCKET_BITS) >= least).astype(np.float32)[:, None]
-
     def _step(self, optimiser: Adam, gram: np.ndarray, bounds: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> None:
         count = bounds[rows + 1] - bounds[rows]
         row = np.repeat(np.arange(len(rows)), count)
@@ -122,8 +118,12 @@ class ToxicityModel:
 
     def _passage_scores(self, gram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         parts, bias = self.folded()
-        total = np.concatenate(([0], np.cumsum(parts[gram], dtype=np.float64)))
-        return 1 / (1 + np.exp(-bias - np.diff(total[bounds]) / np.maximum(1, np.diff(bounds))))
+        scores = []
+        for k in range(0, len(bounds) - 1, _BATCH):
+            cuts = bounds[k:k + _BATCH + 1]
+            total = np.concatenate(([0], np.cumsum(parts[gram[cuts[0]:cuts[-1]]], dtype=np.float64)))
+            scores.append(np.diff(total[cuts - cuts[0]]) / np.maximum(1, np.diff(cuts)))
+        return 1 / (1 + np.exp(-bias - np.concatenate(scores)))
 
 
 def _text_scores(texts: pa.Array, parts: np.ndarray, bias: float) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that a classifier learns from, at most.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 
 
 def held_out(doc_id: Column) -> Column:

@@ -26,7 +26,7 @@ from genowatch.session import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 _BLANK = "▁"
-_REMEMBERED = 1_000_000
+_REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 64
 
 

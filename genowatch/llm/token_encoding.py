@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ from genowatch.llm.text_arrays import text_slices
 from genowatch.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-_REMEMBERED = 1_000_000
+_REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -52,14 +53,12 @@ class PairEncoder:
         self.joined = {stem[k:k + 2] for stem in stems for k in range(len(stem) - 1)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.fragments: dict[tuple[str, bool], list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.words: dict[str, int] = {"": 0}
-        self.word_ids: list[int] = []
-        self.word_bounds = [0, 0]
+        self.word_ids, self.word_bounds = array("i"), array("q", [0, 0])
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges to ``symbols``, best rank first and then from the left."""
@@ -130,7 +129,7 @@ class PairEncoder:
                 codes += found
                 sizes.append(len(found))
             code = np.array(codes, np.int64)
-            bounds, ids = np.array(self.word_bounds, np.int64), np.array(self.word_ids, np.int32)
+            bounds, ids = np.array(self.word_bounds), np.array(self.word_ids)
             count = bounds[code + 1] - bounds[code]
             total = np.concatenate(([0], np.cumsum(count)))
             parts.append(ids[np.arange(total[-1]) - np.repeat(total[:-1] - bounds[code], count)])
@@ -142,7 +141,7 @@ class PairEncoder:
     def _remember(self, word: str) -> int:
         code = self.words.get(word)
         if code is None:
-            self.word_ids += self.word(word)
+            self.word_ids.extend(self.word(word))
             code = len(self.word_bounds) - 1
             self.word_bounds.append(len(self.word_ids))
             self.words[word] = code
@@ -152,8 +151,11 @@ class PairEncoder:
 class TokenDecoder:
     """Joins the tokens of ids with blanks, as the library decodes a vocabulary without a decoder."""
 
-    def __init__(self, encoder: PairEncoder):
-        tokens = [(encoder.tokens.get(i, "") + " ").encode() for i in range(max(encoder.tokens) + 1)]
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        tokens = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
 
@@ -179,7 +181,7 @@ def _encoder(path: str) -> PairEncoder:
 
 @lru_cache(maxsize=2)
 def _decoder(path: str) -> TokenDecoder:
-    return TokenDecoder(_encoder(path))
+    return TokenDecoder(path)
 
 
 def encode_text(text: Column, path: str) -> Column:

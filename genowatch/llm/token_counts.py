@@ -3,8 +3,7 @@
 A vocabulary piece whose own text encodes to that one piece needs no merging:
 loading a model tries every piece once and keeps those. Texts are split where
 no piece can reach across (before blanks and at line ends); parts that are such
-pieces count as one token, and only the rest is encoded, each distinct part
-once while it is remembered. The ``sentencepiece`` model file must be at the
+pieces count as one token, and only the rest is encoded, in one call per text. The ``sentencepiece`` model file must be at the
 same path on every node.
 
 Null and empty texts have no tokens.
@@ -26,8 +25,6 @@ from genowatch.session import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 _BLANK = "▁"
-_REMEMBERED = 200_000
-_LONGEST_REMEMBERED = 64
 
 
 class PieceCounter:
@@ -38,29 +35,18 @@ class PieceCounter:
             raise ValueError("the vocabulary has pieces that reach across words or lines")
         self.line_end = len(self.model.encode("\n"))
         self.parts = re.compile(r"\n| *[^ \n]+| +")
-        self.whole = {"\n": 1} | {p: 1 for p, n in zip(pieces, self._encoded(pieces), strict=True) if n == 1}
-        self.merged: dict[str, int] = {}
+        self.whole = {"\n"} | {p for p in pieces if self._merged([p]) == 1}
 
-    def _encoded(self, parts: list[str]) -> list[int]:
-        """Tokens of each part; a line end before it keeps the model from adding a blank."""
-        return [len(ids) - self.line_end for ids in self.model.encode(["\n" + p for p in parts], num_threads=1)]
+    def _merged(self, parts: list[str]) -> int:
+        """Tokens of all parts. A line end, always one token, before each keeps the parts apart."""
+        return len(self.model.encode("\n" + "\n".join(parts))) - self.line_end - (len(parts) - 1) if parts else 0
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
         parts = self.parts.findall(" " + text.replace(_BLANK, " "))
-        counts = list(map(self.whole.get, parts))
-        if None not in counts:
-            return sum(counts)
-        rest = [p for p, n in zip(parts, counts, strict=True) if n is None]
-        known = self.merged
-        new = list({p for p in rest if p not in known})
-        fresh = dict(zip(new, self._encoded(new), strict=True))
-        total = len(parts) - len(rest) + sum(fresh[p] if p in fresh else known[p] for p in rest)
-        if len(known) >= _REMEMBERED:
-            known.clear()
-        known.update((p, n) for p, n in fresh.items() if len(p) <= _LONGEST_REMEMBERED)
-        return total
+        rest = [p for p in parts if p not in self.whole]
+        return len(parts) - len(rest) + self._merged(rest)
 
 
 @lru_cache(maxsize=2)

@@ -12,7 +12,6 @@ Special tokens written out in a text are encoded as such, as the library does.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
@@ -24,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from genowatch.llm.text_arrays import text_slices
 from genowatch.session import read_table
@@ -31,6 +31,13 @@ from genowatch.session import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 _REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 64
+#: Printable ASCII and the letters up to ÿ need no library call: they are in normal form, and
+#: this is how the vocabulary splits them once they are in lower case.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ \t\n\r]*")
+_PLAIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ \t\n\r]+")
+#: Byte-level vocabularies write bytes without a printable character as characters from 256 on.
+_UNPRINTABLE = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(_UNPRINTABLE)}
 
 
 def vocabulary_path(name: str = VOCABULARY_FILE) -> str:
@@ -39,17 +46,16 @@ def vocabulary_path(name: str = VOCABULARY_FILE) -> str:
 
 
 class PairEncoder:
-    """Byte-pair merges of words that are first cut at impossible pairs."""
+    """Encodes words after cutting them at impossible pairs; only a word's last fragment has the word end."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
         self.library = Tokenizer.from_file(path)
-        self.word_end = model["end_of_word_suffix"]
-        self.ids = model["vocab"]
-        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): k for k, m in enumerate(model["merges"])}
-        stems = [t.removesuffix(self.word_end) for t in self.ids]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        self.ending, self.inner = self.library.model, BPE(model["vocab"], merges)
+        stems = [t.removesuffix(model["end_of_word_suffix"]) for t in model["vocab"]]
         self.joined = {stem[k:k + 2] for stem in stems for k in range(len(stem) - 1)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
@@ -57,55 +63,34 @@ class PairEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {"": 0}
-        self.word_ids, self.word_bounds = array("i"), array("q", [0, 0])
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Apply the merges to ``symbols``, best rank first and then from the left."""
-        after = [*range(1, len(symbols)), -1]
-        before = list(range(-1, len(symbols) - 1))
-        ranks = self.ranks
-        heap = [(ranks[pair], k, pair) for k, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in ranks]
-        heapq.heapify(heap)
-        while heap:
-            _, left, pair = heapq.heappop(heap)
-            right = after[left]
-            if right < 0 or (symbols[left], symbols[right]) != pair:
-                continue
-            symbols[left], symbols[right] = pair[0] + pair[1], ""
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b >= 0 and (near := (symbols[a], symbols[b])) in ranks:
-                    heapq.heappush(heap, (ranks[near], a, near))
-        return [s for s in symbols if s]
+        self.known: dict[str, int] = {}
+        self.known_ids, self.known_bounds = array("i"), array("q", [0])
 
     def fragment(self, text: str, last: bool) -> list[int]:
         found = self.fragments.get((text, last))
         if found is None:
-            symbols = list(text)
-            if last:
-                symbols[-1] += self.word_end
-            found = [self.ids[s] for s in self.merge(symbols)]
+            found = [token.id for token in (self.ending if last else self.inner).tokenize(text)]
             if len(text) <= _LONGEST_REMEMBERED:
                 if len(self.fragments) >= _REMEMBERED:
                     self.fragments.clear()
                 self.fragments[text, last] = found
         return found
 
-    def word(self, text: str) -> list[int]:
-        """Ids of a run of characters without blanks or line ends."""
-        if text.isascii() and text.isalpha():
-            return self._cut(text.lower())
-        ids: list[int] = []
-        for part in self.special_pattern.split(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
-                    ids += self._cut(piece)
-        return ids
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text that are merged on their own, and its special tokens."""
+        if _PLAIN.fullmatch(text) and "<|" not in text:
+            return _PLAIN_PIECES.findall(text.lower())
+        out: list[str] = []
+        for word in text.replace("\n", " ").split(" "):
+            if _PLAIN.fullmatch(word) and "<|" not in word:
+                out += _PLAIN_PIECES.findall(word.lower())
+                continue
+            for part in self.special_pattern.split(word):
+                if part in self.special:
+                    out.append(part)
+                elif part:
+                    out += [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))]
+        return out
 
     def _cut(self, piece: str) -> list[int]:
         ids, start = [], 0
@@ -118,18 +103,18 @@ class PairEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         parts, lengths = [], []
         for rows, _, _ in text_slices(texts):
-            if len(self.words) >= _REMEMBERED:
+            if len(self.known) >= _REMEMBERED:
                 self._forget()
             codes, sizes = [], []
             for text in texts[rows].to_pylist():
-                words = (text or "").replace("\n", " ").split(" ")
-                found = list(map(self.words.get, words))
+                pieces = self.pieces(text or "")
+                found = list(map(self.known.get, pieces))
                 if None in found:
-                    found = [self._remember(w) if code is None else code for w, code in zip(words, found, strict=True)]
+                    found = [self._remember(p) if code is None else code for p, code in zip(pieces, found, strict=True)]
                 codes += found
                 sizes.append(len(found))
             code = np.array(codes, np.int64)
-            bounds, ids = np.array(self.word_bounds), np.array(self.word_ids)
+            bounds, ids = np.array(self.known_bounds), np.array(self.known_ids)
             count = bounds[code + 1] - bounds[code]
             total = np.concatenate(([0], np.cumsum(count)))
             parts.append(ids[np.arange(total[-1]) - np.repeat(total[:-1] - bounds[code], count)])
@@ -138,13 +123,14 @@ class PairEncoder:
         offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))) if lengths else np.zeros(1)
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32)))
 
-    def _remember(self, word: str) -> int:
-        code = self.words.get(word)
+    def _remember(self, piece: str) -> int:
+        code = self.known.get(piece)
         if code is None:
-            self.word_ids.extend(self.word(word))
-            code = len(self.word_bounds) - 1
-            self.word_bounds.append(len(self.word_ids))
-            self.words[word] = code
+            named = piece if piece.isascii() or not _PLAIN.fullmatch(piece) else piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+            self.known_ids.extend([self.special[piece]] if piece in self.special else self._cut(named))
+            code = len(self.known_bounds) - 1
+            self.known_bounds.append(len(self.known_ids))
+            self.known[piece] = code
         return code
 
 

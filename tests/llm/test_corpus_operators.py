@@ -57,7 +57,10 @@ def test_benchmark_windows_equal_brute_force(spark, monkeypatch, block):
     texts = [" ".join(rng.choices([*words[1:], "zz"], k=n)) + " " + (items[k % 5] or "") for k, n in enumerate((0, 5, 400, 60, 900))] + [None, "", items[4].upper()]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_benchmark_passages(frame(spark, texts), benchmark, "o").select("doc_id", "o.*").filter("doc_id is not null").distinct()
-    split = lambda t: re.findall(r"[a-z0-9]+", (t or "").lower())
+
+    def split(text):
+        return re.findall(r"[a-z0-9]+", (text or "").lower())
+
     for row in found.collect():
         doc, hit, names = split(texts[row.doc_id - 1]), set(), set()
         for name, item in enumerate(map(split, items)):

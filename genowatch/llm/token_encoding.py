@@ -16,12 +16,14 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -170,30 +172,23 @@ def _decoder(path: str) -> TokenDecoder:
     return TokenDecoder(path)
 
 
-def encode_text(text: Column, path: str) -> Column:
-    """The token ids of ``text`` as an array."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(path).encode(texts)
-
-    return encode(text)
-
-
-def decode_ids(ids: Column, path: str) -> Column:
-    """The text of an array of token ids."""
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        return _decoder(path).decode(rows)
-
-    return decode(ids)
-
-
 def encode_documents(documents: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, the token ``ids`` and the ``decoded`` text of every document."""
-    encoded = documents.select("doc_id", encode_text(F.col("text"), path).alias("ids"))
-    return encoded.withColumn("decoded", decode_ids(F.col("ids"), path))
+    """``doc_id``, the token ``ids`` and the ``decoded`` text of every document.
+
+    Results leave a task in slices of about a megabyte of text, so its memory
+    does not grow with the rows that Spark hands over at once.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(path), _decoder(path)
+        for batch in batches:
+            doc_ids, texts = batch.columns
+            for rows, _, _ in text_slices(texts):
+                ids = encoder.encode(texts[rows])
+                yield pa.RecordBatch.from_arrays([doc_ids[rows], ids, decoder.decode(ids)], ["doc_id", "ids", "decoded"])
+
+    schema = StructType([documents.schema["doc_id"], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return documents.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def token_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:

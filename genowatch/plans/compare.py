@@ -150,9 +150,8 @@ def compare_row_count_check(qc: DataFrame) -> DataFrame:
 
 def compare_summary_by_column(cells: DataFrame) -> DataFrame:
     """Share of differing cells per column across all aligned comparisons."""
-    per = compare_diff_counts(cells).join(
-        cells.groupBy("comparison_id", "column_name").agg(F.count(F.lit(1)).alias("_cells")),
-        ["comparison_id", "column_name"])
+    per = cells.groupBy("comparison_id", "column_name").agg(
+        F.count(F.lit(1)).alias("_cells"), F.count_if("is_diff").alias("n_diffs"))
     return per.groupBy("column_name").agg(
         F.sum("_cells").cast("long").alias("n_cells"),
         F.sum("n_diffs").cast("long").alias("n_diffs"),

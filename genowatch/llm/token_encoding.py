@@ -61,10 +61,11 @@ class PairEncoder:
         self.joined = {stem[k:k + 2] for stem in stems for k in range(len(stem) - 1)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.fragments: dict[tuple[str, bool], list[int]] = {}
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the remembered pieces and fragments."""
+        self.fragments: dict[tuple[str, bool], list[int]] = {}
         self.known: dict[str, int] = {}
         self.known_ids, self.known_bounds = array("i"), array("q", [0])
 
@@ -106,7 +107,7 @@ class PairEncoder:
         parts, lengths = [], []
         for rows, _, _ in text_slices(texts):
             if len(self.known) >= _REMEMBERED:
-                self._forget()
+                self.forget()
             codes, sizes = [], []
             for text in texts[rows].to_pylist():
                 pieces = self.pieces(text or "")
@@ -115,16 +116,19 @@ class PairEncoder:
                     found = [self._remember(p) if code is None else code for p, code in zip(pieces, found, strict=True)]
                 codes += found
                 sizes.append(len(found))
-            code = np.array(codes, np.int64)
-            bounds, ids = np.array(self.known_bounds), np.array(self.known_ids)
-            count = bounds[code + 1] - bounds[code]
-            total = np.concatenate(([0], np.cumsum(count)))
-            parts.append(ids[np.arange(total[-1]) - np.repeat(total[:-1] - bounds[code], count)])
-            ends = np.cumsum(sizes)
-            lengths.append(total[ends] - total[ends - sizes])
+            ids, counts = self._known_ids(np.array(codes, np.int64), np.cumsum(sizes), np.array(sizes))
+            parts.append(ids)
+            lengths.append(counts)
         offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))) if lengths else np.zeros(1)
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32)))
 
+    def _known_ids(self, code: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered pieces, and how many each text has; the views of the arrays end with the call."""
+        bounds, ids = np.frombuffer(self.known_bounds, np.int64), np.frombuffer(self.known_ids or array("i", [0]), np.int32)
+        count = bounds[code + 1] - bounds[code]
+        total = np.concatenate(([0], np.cumsum(count)))
+        return ids[np.arange(total[-1]) - np.repeat(total[:-1] - bounds[code], count)], total[ends] - total[ends - sizes]
+
     def _remember(self, piece: str) -> int:
         code = self.known.get(piece)
         if code is None:
@@ -175,8 +179,8 @@ def _decoder(path: str) -> TokenDecoder:
 def encode_documents(documents: DataFrame, path: str) -> DataFrame:
     """``doc_id``, the token ``ids`` and the ``decoded`` text of every document.
 
-    Results leave a task in slices of about a megabyte of text, so its memory
-    does not grow with the rows that Spark hands over at once.
+    Results leave a task in small slices of text, so its memory does not grow
+    with the rows that Spark hands over at once.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +190,7 @@ def encode_documents(documents: DataFrame, path: str) -> DataFrame:
             for rows, _, _ in text_slices(texts):
                 ids = encoder.encode(texts[rows])
                 yield pa.RecordBatch.from_arrays([doc_ids[rows], ids, decoder.decode(ids)], ["doc_id", "ids", "decoded"])
+        encoder.forget()
 
     schema = StructType([documents.schema["doc_id"], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
     return documents.select("doc_id", "text").mapInArrow(encode, schema)

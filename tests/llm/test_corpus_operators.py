@@ -140,6 +140,12 @@ def test_later_copies_of_lines_go(spark):
     assert rows == {1: "a\nb", 2: "short", 3: None, 4: "", 5: long[:-1]}
 
 
+def test_later_copies_of_short_lines_go_and_blank_lines_stay(spark):
+    documents = spark.createDataFrame([(1, "Ok.\n\none\n \nOk."), (2, "two\n\nOk.\n \nOk"), (3, "é\né")], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in line_dedup.remove_duplicate_lines(documents).collect()}
+    assert rows == {1: "Ok.\n\none\n ", 2: "two\n\n \nOk", 3: "é"}
+
+
 def test_line_cleaning_counts_repeated_words(spark):
     words = " ".join(f"w{k}" for k in range(10))
     texts = [None, "", words, f"{words}\n{words} end", " ".join(["x"] * 40), " | ".join(["menu"] * 30), "plain words of a clean text go here. " * 1 + words + " and some more words to make it long."]

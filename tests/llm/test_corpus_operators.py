@@ -146,6 +146,13 @@ def test_later_copies_of_short_lines_go_and_blank_lines_stay(spark):
     assert rows == {1: "Ok.\n\none\n ", 2: "two\n\n \nOk", 3: "é"}
 
 
+def test_repeated_rows_lose_their_lines_but_one(spark, scratch_dir):
+    rows = [(1, "one\n\ntwo"), (1, "one\n\ntwo"), (None, "three\nfour"), (None, "three\nfour"), (None, "three\nfour"), (2, None), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(scratch_dir + "/documents.parquet")
+    found = collections.Counter((r.doc_id, r.n_lines, tuple(r.duplicates)) for r in line_dedup.line_duplicates_job(spark, scratch_dir).collect())
+    assert found == {(1, 3, ()): 1, (1, 3, (0, 2)): 1, (None, 2, ()): 1, (None, 2, (0, 1)): 2, (2, 0, ()): 2}
+
+
 def test_line_cleaning_counts_repeated_words(spark):
     words = " ".join(f"w{k}" for k in range(10))
     texts = [None, "", words, f"{words}\n{words} end", " ".join(["x"] * 40), " | ".join(["menu"] * 30), "plain words of a clean text go here. " * 1 + words + " and some more words to make it long."]

@@ -98,19 +98,35 @@ def test_similar_documents_form_components(spark):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {k + 1 for k in range(len(texts)) if root[k] == k}
 
 
-def test_lines_within_one_edit_form_classes(spark):
+def test_lines_within_a_share_of_edits_form_classes(spark):
     rng = random.Random(1)
     base = "The quick brown fox jumps over the lazy dog near the bank"
     lines = {base} | {"x" * k for k in range(30, 36)} | {f"Page {k} of a very long public report" for k in range(120)}
     for _ in range(50):
         k = rng.randrange(len(base))
         lines |= {base[:k] + rng.choice("abé") + base[k + rng.randrange(2):], base[:k] + "QZ" + base[k:]}
+    for size in (34, 41, 60, 79, 80, 81, 100, 130, 400):
+        start = "".join(rng.choices("abcdeé ", k=size - 1)) + "."
+        for edits in [size // 20, size // 20, size // 20 + 1, size // 10]:
+            line = start
+            for k in range(edits):
+                at = (2 * k + 1) * len(line) // (2 * edits)
+                line = line[:at] + rng.choice(["", "X", "YZ"]) + line[at + 1:]
+            lines |= {start, line}
     lines = sorted(lines)
 
     def near(a, b):
-        a, b = sorted((a, b), key=len)
-        k = len(os.path.commonprefix((a, b)))
-        return len(b) - len(a) <= 1 and a[k + (len(a) == len(b)):] == b[k + 1:]
+        most = max(len(a), len(b)) // 20
+        if abs(len(a) - len(b)) > most:
+            return False
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+            if min(row) > most:
+                return False
+        return row[-1] <= most
 
     root = {x: x for x in lines}
 

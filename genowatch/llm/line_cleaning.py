@@ -22,8 +22,8 @@ _SPACE_CHARS = " \t\n\x0b\f\r"
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW_WORDS = 20, 30, 8
 #: A line of several words fails when this share of its characters is punctuation or symbols.
 MOST_PUNCTUATION_PERCENT = 12
-#: Separators that make a line a navigation bar.
-NAVIGATION = r"\s[|»·](?:[^|»·]*+[|»·]){2}"
+#: Separators that make a line a navigation bar: three, or two between entries of at most 25 characters.
+NAVIGATION = r"\s[|»·](?:[^|»·]*+[|»·]){2}|^\s*[^|»·]{1,25}\s[|»·]\s[^|»·]{1,25}\s[|»·]\s[^|»·]{1,25}$"
 BOILERPLATE = r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|accept cookies|enable javascript|click here|subscribe to our newsletter|sign in|log in to)\b"
 #: A document is rejected when cleaning removes more than this share of its characters.
 MOST_REMOVED_PERCENT = 20

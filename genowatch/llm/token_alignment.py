@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
@@ -39,6 +39,7 @@ _BYTE_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 #: Text of a stored slice; more makes fewer rows to look up, and larger ones.
 _CHUNK_BYTES = 1 << 21
 _B_BITS = 32
+_ARROW = {"groups_sha256": pa.string(), "links": pa.binary()}
 
 
 class TokenBytes:
@@ -177,28 +178,28 @@ def _align_slice(texts: pa.Array, data: np.ndarray, offsets: np.ndarray, a: Byte
 _NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def _stored_slice(parts: list[tuple[pa.Array, np.ndarray, list[str], np.ndarray]], number: int) -> pa.RecordBatch:
-    """One row for some neighbouring slices: their documents and links, and the distinct pairs among these with counts."""
+def _stored_slice(parts: list[tuple[pa.Array, np.ndarray, list[str], np.ndarray]], number: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The documents of some neighbouring slices, then the distinct id pairs among their links with counts; links are numbers of these pairs."""
     pairs, places, counts = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True, return_counts=True)
     numbers = np.concatenate([p[1] for p in parts], axis=1)
-    columns = {"doc_ids": pa.concat_arrays([p[0] for p in parts]), **dict(zip(_NUMBERS, map(pa.array, numbers), strict=True)),
-               "digests": pa.array(list(chain.from_iterable(p[2] for p in parts)), pa.string()), "pairs": pa.array(pairs), "counts": pa.array(counts)}
-    lists = {name: pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for name, c in columns.items()}
-    return pa.RecordBatch.from_pydict({"slice": pa.array([TaskContext.get().partitionId() << 32 | number]), **lists, "links": pa.array([places.astype(np.int32).tobytes()], pa.binary())})
+    ends = 4 * np.cumsum(np.concatenate(([0], numbers[-1])))
+    links = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(places.astype(np.int32))])
+    documents = {"doc_id": pa.concat_arrays([p[0] for p in parts]), **dict(zip(_NUMBERS, numbers, strict=True)), "groups_sha256": list(chain.from_iterable(p[2] for p in parts)), "links": links}
+    for columns, rows in ((documents, len(links)), ({"pair": pairs, "n": counts}, len(pairs))):
+        named = {"slice": np.full(rows, TaskContext.get().partitionId() << 32 | number)} | columns
+        yield pa.RecordBatch.from_arrays([pa.array(named[f.name], f.type) if f.name in named else pa.nulls(rows, f.type) for f in schema], schema=schema)
 
 
-def _with_counts(stored: pa.Table, known: pa.Table) -> pa.Table:
-    """Documents of one stored slice, with the corpus-wide counts of their links."""
-    row = {name: stored[name][0] for name in stored.column_names}
+def _with_counts(documents: pa.Table, known: pa.Table) -> pa.Table:
+    """The documents of one stored slice with the corpus-wide counts of their links."""
     order = np.argsort(known["pair"].to_numpy())
-    links = np.frombuffer(row["links"].as_buffer(), np.int32) if row["links"].is_valid else np.zeros(0, np.int32)
     total, best = known["total"].to_numpy()[order], known["best"].to_numpy()[order]
-    numbers = {name: row[name].values for name in _NUMBERS}
-    document = np.repeat(np.arange(len(numbers["n_links"])), numbers["n_links"].to_numpy())
-    sums = np.zeros((2, len(numbers["n_links"])), np.int64)
-    np.add.at(sums[0], document, best[links].astype(np.int64))
-    np.add.at(sums[1], document, total[links])
-    return pa.table({"doc_id": row["doc_ids"].values, **numbers, "n_best": sums[0], "count_sum": sums[1], "groups_sha256": row["digests"].values})
+    count = documents["n_links"].to_numpy()
+    links = np.frombuffer(b"".join(documents["links"].to_pylist()), np.int32)
+    ends = np.cumsum(count)
+    sums = [np.concatenate(([0], np.cumsum(values[links], dtype=np.int64))) for values in (best, total)]
+    n_best, count_sum = (s[ends] - s[ends - count] for s in sums)
+    return pa.table({name: documents[name] for name in ("doc_id", *_NUMBERS)} | {"n_best": n_best, "count_sum": count_sum, "groups_sha256": documents["groups_sha256"]})
 
 
 def align_tokens(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -207,32 +208,33 @@ def align_tokens(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     ``n_best`` counts the links whose id pair is the most frequent one of its id
     of B, or as frequent; ``count_sum`` adds up how often each link's pair is linked.
     """
+    spark, id_field = documents.sparkSession, documents.schema["doc_id"]
+    numbers = StructType.fromDDL("n_a bigint, n_b bigint, n_groups bigint, n_links bigint")
+    schema = StructType([*StructType.fromDDL("slice bigint"), StructField("doc_id", id_field.dataType), *numbers, *StructType.fromDDL("groups_sha256 string, links binary, pair bigint, n bigint")])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = _vocabularies(a_path, b_path)
         parts, held, number = [], 0, 0
         for batch in batches:
+            stored = pa.schema([pa.field(f.name, _ARROW.get(f.name, pa.int64())) for f in schema]).set(1, batch.schema.field(0))
             for rows, data, offsets in text_slices(batch.column(1)):
                 parts.append((batch.column(0)[rows], *_align_slice(batch.column(1)[rows], data, offsets, a, b)))
                 held += len(data)
                 if held >= _CHUNK_BYTES:
-                    yield _stored_slice(parts, number)
+                    yield from _stored_slice(parts, number, stored)
                     parts, held, number = [], 0, number + 1
         if parts:
-            yield _stored_slice(parts, number)
+            yield from _stored_slice(parts, number, stored)
 
-    spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType
-    plain = StructType.fromDDL("slice bigint, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, digests array<string>, pairs array<bigint>, counts array<bigint>, links binary")
-    schema = StructType([plain[0], StructField("doc_ids", ArrayType(id_type)), *plain[1:]])
     folder = fresh_subdir(checkpoint_root(spark), "token-links")
     documents.select("doc_id", "text").mapInArrow(align, schema).write.parquet(folder)
-    held = spark.read.parquet(folder).select("slice", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select("slice", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
+    held = spark.read.parquet(folder).filter("pair is not null").select("slice", "pair", "n")
     totals = held.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << _B_BITS) - 1))).checkpoint()
     highest = totals.groupBy("b").agg(F.max("total").alias("most"))
     known = totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
     found = held.select("slice", "pair").join(known, "pair").groupBy("slice")
-    result = StructType([StructField("doc_id", id_type), *StructType.fromDDL("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")])
-    return spark.read.parquet(folder).drop("pairs", "counts").groupBy("slice").cogroup(found).applyInArrow(_with_counts, result)
+    aligned = spark.read.parquet(folder).filter("pair is null").drop("pair", "n").groupBy("slice").cogroup(found)
+    return aligned.applyInArrow(_with_counts, StructType([schema["doc_id"], *numbers, *StructType.fromDDL("n_best bigint, count_sum bigint, groups_sha256 string")]))
 
 
 def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import replace_chars
@@ -26,6 +26,7 @@ from ..operators.sketch import (
     sketch_sequences,
     sketch_summary,
 )
+from ..session import checkpoint_root, fresh_subdir, read_table
 from ..sinks.files import write_grouped_text_files
 from ..sinks.files import write_id_list, write_tsv
 from .catalog import (
@@ -55,23 +56,24 @@ def genome_file_members(catalog: DataFrame, reports: DataFrame, n: int = 1,
     return single.unionByName(grouped).distinct()
 
 
-def one_sequence_per_accession(genomes: DataFrame) -> DataFrame:
-    """``(accession, sequence)`` with line breaks removed; a repeated accession keeps its least sequence."""
+def genome_sequences(genomes: DataFrame) -> DataFrame:
+    """``(accession, sequence)`` with line breaks removed; all different sequences of an accession stay, empty ones go."""
     seq = replace_chars(F.col("sequence"), "\r\n", "")
-    return genomes.filter(F.col("accession").isNotNull() & F.col("sequence").isNotNull()) \
-        .select("accession", seq.alias("sequence")) \
-        .groupBy("accession").agg(F.min("sequence").alias("sequence"))
+    return genomes.filter(F.col("accession").isNotNull()).select("accession", seq.alias("sequence")) \
+        .filter(F.length("sequence") > 0).distinct()
 
 
 def catalog_genome_files(members: DataFrame, genomes: DataFrame) -> DataFrame:
-    """One row per record of every genome file, in file then accession order when written.
+    """One row per record of every genome file, in file, accession and sequence order when written.
 
     Columns: ``file_name`` (``<file_key>.fna``), ``file_key``, ``kind``,
-    ``accession``, ``length`` and ``sequence``. Members without a downloaded
-    sequence are left out (see ``missing_genomes``).
+    ``accession``, ``length`` and ``sequence``. An assembly's file holds the
+    sequences downloaded under its own accession and those of its segments.
+    Members without a downloaded sequence are left out (see ``missing_genomes``).
     """
-    seqs = one_sequence_per_accession(genomes)
-    joined = members.join(seqs, "accession")
+    own = members.filter(F.col("kind") == "assembly").withColumn("accession", F.col("file_key"))
+    joined = members.union(own.select(members.columns)).distinct().join(genome_sequences(genomes), "accession") \
+        .dropDuplicates(["file_key", "sequence"])
     return joined.select(
         F.concat(F.col("file_key"), F.lit(GENOME_EXT)).alias("file_name"), "file_key", "kind", "accession",
         F.length("sequence").cast("long").alias("length"), "sequence")
@@ -79,7 +81,7 @@ def catalog_genome_files(members: DataFrame, genomes: DataFrame) -> DataFrame:
 
 def missing_genomes(members: DataFrame, genomes: DataFrame) -> DataFrame:
     """Members whose accession has no downloaded sequence."""
-    have = genomes.filter(F.col("sequence").isNotNull()).select("accession")
+    have = genome_sequences(genomes).select("accession")
     return members.join(have, "accession", "left_anti").select("file_key", "kind", "accession")
 
 
@@ -91,7 +93,7 @@ def fasta_record(accession: str = "accession", sequence: str = "sequence") -> F.
 def write_genome_files(files: DataFrame, out_dir: str) -> DataFrame:
     """Write ``<out_dir>/<file_key>.fna`` per genome file, records in accession order; returns statuses."""
     rows = files.select("file_key", "accession", fasta_record().alias("record"))
-    return write_grouped_text_files(rows, out_dir, "file_key", "record", ["accession"], GENOME_EXT)
+    return write_grouped_text_files(rows, out_dir, "file_key", "record", ["accession", "record"], GENOME_EXT)
 
 
 def genome_similarity_sketch(files: DataFrame, k: int = DEFAULT_K, scaled: int = DEFAULT_SCALED,
@@ -156,3 +158,23 @@ def publish_genome_catalog(refresh: GenomeCatalogRefresh, out_dir: str) -> DataF
     refresh.missing.write.mode("overwrite").parquet(f"{out}/missing")
     write_tsv(refresh.taxon_map, f"{out}/taxon_map", order_by=["accession"], rename={"accession": "#accession"})
     return status
+
+
+# --- jobs over a folder of tables -------------------------------------------
+
+def _genome_files(spark: SparkSession, root: str) -> DataFrame:
+    members = genome_file_members(read_table(spark, root, "catalog_entries"), read_table(spark, root, "genome_reports"))
+    return catalog_genome_files(members, read_table(spark, root, "catalog_sequences"))
+
+
+def catalog_genome_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the genome files and return one row for each: its name, outcome and size."""
+    return write_genome_files(_genome_files(spark, root), fresh_subdir(checkpoint_root(spark), "genomes")).checkpoint()
+
+
+def genome_similarity_sketch_job(spark: SparkSession, root: str) -> DataFrame:
+    return genome_similarity_sketch(_genome_files(spark, root))
+
+
+def genome_sketch_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return genome_sketch_summary(genome_similarity_sketch_job(spark, root))

@@ -69,6 +69,15 @@ def test_genome_files_round_trip(spark, scratch_dir):
         assert fh.read() == ">D1\nACGTAC\n"
 
 
+def test_all_sequences_of_an_accession_stay(spark, scratch_dir):
+    members = spark.createDataFrame([("A1", "accession", "A1"), ("GCA_1", "assembly", "S1"), ("GCA_1", "assembly", "S2"), ("B", "accession", "B")], "file_key string, kind string, accession string")
+    rows = [("A1", "ACGT"), ("A1", "GG\nTT"), ("A1", "GGTT"), ("S1", "AA"), ("GCA_1", "AA"), ("GCA_1", "CC"), ("B", ""), ("other", "T")]
+    files = genomes.catalog_genome_files(members, spark.createDataFrame(rows, "accession string, sequence string"))
+    assert sorted((r.file_key, r.sequence) for r in files.collect()) == [("A1", "ACGT"), ("A1", "GGTT"), ("GCA_1", "AA"), ("GCA_1", "CC")]
+    genomes.write_genome_files(files, scratch_dir).collect()
+    assert open(os.path.join(scratch_dir, "A1.fna")).read() == ">A1\nACGT\n>A1\nGGTT\n"
+
+
 def test_grouped_writer_streams_large_groups_across_batches(spark, scratch_dir):
     from genowatch.sinks.files import write_grouped_text_files
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from datasets import sf_dir
 from genowatch.plans import catalog, specimens
+from genowatch.plans.profiles import ISLAND, PARTNER
 from genowatch.sinks.files import write_id_list, write_ndjson, write_tsv
 from genowatch.sinks.tables import publish_snapshot
 from genowatch.streaming import ingest
@@ -118,7 +119,7 @@ def test_set_mode_and_history(spark, scratch_dir):
     meta, recs = member_tables(spark)
     ev = arrivals(spark, [event("gisaid_auspice_input_1.tar", 1, 1), event("gisaid_auspice_input_2.tar", 3, 2),
                           event("gisaid_auspice_input_1.tar", 9, 1), event("GISAID_AUSPICE_INPUT_3.TAR", 4, 3)])
-    sets = sorted((r.set_id, r.specimen_id) for r in ingest.set_mode_rows(ingest.accepted_deliveries(ev), recs).collect())
+    sets = sorted((r.set_id, r.specimen_id) for r in ingest.set_mode_rows(ingest.accepted_deliveries(ev), ingest.delivery_sequences(recs)).collect())
     assert sets == [("2024-01-01-00h-01m-00s-set", "s1"), ("2024-01-01-00h-01m-00s-set", "s2"),
                     ("2024-01-01-00h-03m-00s-set", "s3"), ("2024-01-01-00h-03m-00s-set", "s9")]
     hist = [(r.apply_rank, r.delivery_id, r.n_new, r.n_updated, r.n_entities)
@@ -141,6 +142,30 @@ def _inbox(spark, scratch_dir, ev):
     return folder
 
 
+def test_a_second_path_of_a_delivery_is_a_set_of_its_own(spark, scratch_dir):
+    meta, recs = member_tables(spark)
+    inbox, rows = os.path.join(scratch_dir, "inbox"), [event("gisaid_auspice_input_1.tar", 1, 1), event("gisaid_auspice_input_1_again.tar", 7, 1)]
+    os.makedirs(inbox)
+    for part, row in enumerate(rows):
+        write_events(spark, inbox, [row], part)
+        ing = ingest.run_ingest(spark, inbox + "/*", meta, recs, os.path.join(scratch_dir, "run"), set_mode=True)
+    found = sorted((r.set_id, r.specimen_id) for r in spark.read.parquet(f"{ing.target}/sets").collect())
+    assert found == [(f"2024-01-01-00h-0{m}m-00s-set", s) for m in (1, 7) for s in ("s1", "s2")]
+
+
+def test_profiles_reach_metadata_and_sequences(spark, scratch_dir):
+    meta, recs = member_tables(spark)
+    long = "hCoV-19/USA/CA-LAB-77/2021"
+    meta, recs = meta.withColumn("strain", F.lit(long)), recs.withColumn("header", F.when(F.col("header") == "s1", long).otherwise("x/PR-CVL-1/2021"))
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    write_events(spark, inbox, [event("gisaid_auspice_input_1.tar", 1, 1)], 1)
+    partner = ingest.run_ingest(spark, inbox + "/*", meta, recs.filter("record_no = 1"), os.path.join(scratch_dir, "a"), profile=PARTNER)
+    assert [(r.specimen_id, r.metadata_delivery_id, r.sequence_delivery_id) for r in partner.current_table().collect()] == [("LAB-77", 1, 1)]
+    island = ingest.run_ingest(spark, inbox + "/*", meta, recs, os.path.join(scratch_dir, "b"), profile=ISLAND).current_table()
+    assert "pango_lineage" not in island.columns and [r.specimen_id for r in island.collect()] == [long.replace("/", "_")]
+
+
 def test_tsv_ndjson_and_id_lists(spark, scratch_dir):
     df = spark.createDataFrame([("a", " x ", ""), ("b", 'q"t', None)], "specimen_id string, v string, w string")
     write_tsv(df, scratch_dir + "/tsv", rename={"specimen_id": "entity:specimen_id"}, single_file=True)

@@ -239,7 +239,8 @@ def similar_sets(texts: DataFrame) -> DataFrame:
     """Map shingle-set keys of a one-column DataFrame of texts to the ``root`` of their component of similar sets."""
     wanted = _sets_with_partners(texts).checkpoint()
     sets = _selected_sets(texts, wanted).checkpoint()
-    pairs = _row_blocks(sets, _groups(sets)).groupBy("group", "low", "high")
+    # dealt by all three, so that the pairs of blocks of a large group go to different tasks
+    pairs = _row_blocks(sets, _groups(sets)).repartition("group", "low", "high").groupBy("group", "low", "high")
     return connected_components(pairs.applyInArrow(_block_links, "a bigint, b bigint"))
 
 

@@ -65,6 +65,7 @@ class ToxicityModel:
                         "classes": rng.normal(0, 1, (_DIMENSIONS, 2)).astype(np.float32), "bias": np.zeros(2, np.float32)}
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
+        """Learn from labelled texts; without any n-gram in them the model stays as it is and finds nothing toxic."""
         grams, sizes, owners, texts_with = [], [], [], np.zeros(1 << _BUCKET_BITS, np.int64)
         for rows, data, offsets in text_slices(texts):
             parts, first, owner = _passages(data, offsets)
@@ -75,7 +76,7 @@ class ToxicityModel:
             texts_with += np.bincount(np.unique(grams[-1].astype(np.int64) << 32 | owner[passage[order]]) >> 32, minlength=len(texts_with))
             sizes.append(np.bincount(passage, minlength=len(first)))
             owners.append(owner + rows.start)
-        if not grams:
+        if not sum(map(len, grams)):
             return self
         gram, size, owner = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owners)
         bounds = np.concatenate(([0], np.cumsum(size)))

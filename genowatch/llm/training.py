@@ -25,7 +25,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     known = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label")).filter(~held_out(F.col("labelled_id")))
     parts = [known.filter(F.col("label") == k).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class) for k in (0, 1)]
     chosen = F.broadcast(parts[0].union(parts[1]))
-    rows = documents.join(chosen, F.col("doc_id") == F.col("labelled_id")).select("text", "label").toArrow()
+    rows = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")).select("text", "label").toArrow()
     return rows["text"].combine_chunks().cast(pa.string()), np.asarray(rows["label"], np.float64)
 
 

@@ -39,6 +39,13 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def file_names(folder: str) -> list[str]:
+    """Names of the files directly in ``folder``; none if it does not exist."""
+    fs, p = resolve(folder)
+    found = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
+    return [f.base_name for f in found if f.type == pafs.FileType.File]
+
+
 def open_read(path: str):
     """A seekable binary input stream."""
     fs, p = resolve(path)

@@ -53,7 +53,7 @@ def split_records(text: str, separator: str = "\t") -> list[list[str]] | None:
     return records
 
 
-def _file_rows(path: str, text: str, columns: Sequence[str], required: Sequence[str]) -> Iterator[tuple]:
+def file_rows(path: str, text: str, columns: Sequence[str], required: Sequence[str]) -> Iterator[tuple]:
     """(path, record number, reason, values): one row without a number for a rejected file, else one per record."""
     records = split_records(text)
     header = records[0] if records else []
@@ -78,7 +78,7 @@ def read_metadata_texts(files: DataFrame, columns: Sequence[str] = METADATA_COLU
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, text in zip(*batch.columns, strict=True):
-                rows = list(_file_rows(path.as_py(), text.as_py() or "", columns, required))
+                rows = list(file_rows(path.as_py(), text.as_py() or "", columns, required))
                 for start in range(0, len(rows), _BATCH_ROWS):
                     part = zip(*rows[start:start + _BATCH_ROWS], strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(values, f.type) for values, f in zip(part, arrow, strict=True)], schema=arrow)

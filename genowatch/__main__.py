@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_MODULES = (
     "genowatch.plans.specimens", "genowatch.plans.vendor", "genowatch.plans.sequences", "genowatch.plans.reads",
     "genowatch.plans.catalog", "genowatch.plans.compare", "genowatch.plans.drift", "genowatch.plans.dashboard",
-    "genowatch.plans.genomes", "genowatch.plans.growth", "genowatch.plans.references", "genowatch.plans.taxa",
-    "genowatch.sources.metadata_files", "genowatch.streaming.ingest", "genowatch.streaming.history",
+    "genowatch.plans.genomes", "genowatch.plans.growth", "genowatch.plans.redundancy",
+    "genowatch.plans.references", "genowatch.plans.taxa", "genowatch.sources.metadata_files",
+    "genowatch.streaming.archives", "genowatch.streaming.ingest", "genowatch.streaming.history",
 )
 
 

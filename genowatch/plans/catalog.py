@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import assign_chunks, keep_last, row_position, top_n_per_group
 from ..session import read_table
+from ..sinks.exchange import kept_and_written
+from ..sinks.files import write_id_list
+from ..sinks.tables import publish_snapshot
 
 # Species whose genomes are excluded from direct download (compared lower-cased);
 # they are represented by a few genomes per lineage root instead.
@@ -198,7 +201,9 @@ def curate_accession_list_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segments_to_assemblies_job(spark: SparkSession, root: str) -> DataFrame:
-    return segments_to_assemblies(read_table(spark, root, "catalog_entries"), read_table(spark, root, "genome_reports"))
+    found = segments_to_assemblies(read_table(spark, root, "catalog_entries"), read_table(spark, root, "genome_reports"))
+    return kept_and_written(found, "assemblies", lambda rows, path: write_id_list(
+        rows, path, "assembly_accession", order_by=["assembly_accession"]))
 
 
 def accession_taxon_map_job(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +212,9 @@ def accession_taxon_map_job(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_snapshot_versions_job(spark: SparkSession, root: str) -> DataFrame:
     catalog = read_table(spark, root, "catalog_entries")
-    return catalog_snapshot_rows(catalog, release_tag(catalog).scalar())
+    tag = release_tag(catalog).first().batch_tag
+    return kept_and_written(catalog_snapshot_rows(catalog, F.lit(tag).cast("string")), "catalog-snapshots",
+                            lambda rows, path: publish_snapshot(rows, path, tag or "undated"))
 
 
 # --- reference SQL (DuckDB dialect) ------------------------------------------

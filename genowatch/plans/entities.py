@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import upsert_entities
 from ..operators.ordering import keep_first
+from ..sinks.exchange import kept_and_written, write_entity_table
 
 FASTA_EXT = ".fasta"
 
@@ -48,3 +49,10 @@ def set_membership(listing: DataFrame, tag: str, delimiter: str = "_") -> DataFr
 def upsert_pointers(current: DataFrame, pointers: DataFrame, key: str = "specimen_id") -> DataFrame:
     """Merge pointer rows into an entity table; supplied columns overwrite, others stay."""
     return upsert_entities(current, pointers, key)
+
+
+def publish_assembly_table(listing: DataFrame, folder_uri: str, upload_set: str, entities: DataFrame) -> DataFrame:
+    """Write an upload's pointer rows as an entity TSV, and ``entities`` with these rows merged in; return the pointers."""
+    pointers = kept_and_written(assembly_table(listing, folder_uri, upload_set), "assembly-pointers", write_entity_table)
+    kept_and_written(upsert_pointers(entities, pointers), "entities", lambda rows, path: rows.write.parquet(path))
+    return pointers

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import occurrence_number
 from ..session import read_table
+from ..sinks.exchange import kept_and_written
 
 # Result columns whose values are numbers: '1' equals '1.0'.
 NUMERIC_COLUMNS = (
@@ -159,6 +160,20 @@ def compare_summary_by_column(cells: DataFrame) -> DataFrame:
         F.count_if(F.col("n_diffs") > 0).cast("long").alias("n_comparisons_with_diff"))
 
 
+def masked_wide(cells: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
+    """One row per compared row, one struct column (self, other) per compared column."""
+    key = [c for c in cells.columns if c not in ("column_name", "self", "other", "is_diff", "matched")]
+    return cells.filter(F.col("column_name").isNotNull()).groupBy(*key).pivot("column_name", list(columns)).agg(
+        F.first(F.struct("self", "other")))
+
+
+def write_comparisons(cells: DataFrame, path: str) -> None:
+    """Write ``masked``, ``diff_counts`` and ``value_counts`` below ``path``, with a folder for each comparison."""
+    for name, table in (("masked", masked_wide(cells)), ("diff_counts", compare_diff_counts(cells)),
+                        ("value_counts", compare_value_counts(cells))):
+        table.write.partitionBy("comparison_id").parquet(f"{path}/{name}")
+
+
 @dataclass
 class TableComparison:
     """Result of comparing two tables: masked cells, counts and the dropped-column check."""
@@ -172,9 +187,7 @@ class TableComparison:
 
     def masked_wide(self) -> DataFrame:
         """One row per compared row, one struct column (self, other) per compared column."""
-        key = [c for c in self.cells.columns if c not in ("column_name", "self", "other", "is_diff", "matched")]
-        return self.cells.filter(F.col("column_name").isNotNull()).groupBy(*key).pivot("column_name").agg(
-            F.first(F.struct("self", "other")))
+        return masked_wide(self.cells, [r.column_name for r in self.diff_counts.select("column_name").collect()])
 
 
 def compare_tables(left: DataFrame, right: DataFrame, key: str | None = None,
@@ -215,20 +228,25 @@ def compare_tables(left: DataFrame, right: DataFrame, key: str | None = None,
 
 # --- jobs over a folder of tables -------------------------------------------
 
-def compare_tables_by_position_job(spark: SparkSession, root: str) -> DataFrame:
+def _paired_cells(spark: SparkSession, root: str) -> DataFrame:
     return compare_tables_by_position(read_table(spark, root, "qc_results"))
 
 
+def compare_tables_by_position_job(spark: SparkSession, root: str) -> DataFrame:
+    """The masked cells of all comparisons; wide tables and counts are written below the checkpoint folder."""
+    return kept_and_written(_paired_cells(spark, root), "comparisons", write_comparisons)
+
+
 def compare_tables_by_key_job(spark: SparkSession, root: str) -> DataFrame:
     return compare_tables_by_key(read_table(spark, root, "qc_results"))
 
 
 def compare_diff_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return compare_diff_counts(compare_tables_by_position_job(spark, root))
+    return compare_diff_counts(_paired_cells(spark, root))
 
 
 def compare_value_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return compare_value_counts(compare_tables_by_position_job(spark, root))
+    return compare_value_counts(_paired_cells(spark, root))
 
 
 def compare_row_count_check_job(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +254,7 @@ def compare_row_count_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_summary_by_column_job(spark: SparkSession, root: str) -> DataFrame:
-    return compare_summary_by_column(compare_tables_by_position_job(spark, root))
+    return compare_summary_by_column(_paired_cells(spark, root))
 
 
 # --- reference SQL (DuckDB dialect) ------------------------------------------

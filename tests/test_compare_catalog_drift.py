@@ -31,6 +31,22 @@ def test_compare_by_position_fixture(spark):
     assert res.same_dropped_columns and res.dropped_left == ["samplename", "extra"]
 
 
+def test_comparisons_are_written(spark, scratch_dir):
+    left = result_table(spark, [(0, "s0", "1", "B.1", "x"), (1, "s1", "2", None, "y")])
+    right = result_table(spark, [(0, "s0", "1.0", "B.1", "q"), (1, "s1", "3", None, "y")])
+    result = compare.compare_tables(left, right)
+    wide = {r.row_pos: r.asDict() for r in result.masked_wide().groupBy("row_pos").agg(
+        F.max("number_N").alias("number_N")).collect()}
+    assert tuple(wide[1]["number_N"]) == ("2", "3") and tuple(wide[0]["number_N"]) == ("EXACT_MATCH", "EXACT_MATCH")
+    cells = result.cells.withColumn("comparison_id", F.lit(7))
+    compare.write_comparisons(cells, scratch_dir + "/out")
+    assert spark.read.parquet(scratch_dir + "/out/diff_counts").filter("column_name = 'number_N'").collect() == [
+        ("number_N", 1, 7)]
+    masked = spark.read.parquet(scratch_dir + "/out/masked")
+    assert masked.filter("number_N.other = '3'").select("row_pos", "comparison_id").collect() == [(1, 7)]
+    assert spark.read.parquet(scratch_dir + "/out/value_counts").filter("value = '3'").count() == 1
+
+
 def test_compare_unequal_counts_and_keys(spark):
     left = result_table(spark, [(0, "s0", "1", "B.1", "x"), (1, "s1", "2", "B.2", "x")])
     right = result_table(spark, [(0, "s1", "2", "B.2", "x"), (1, "s0", "1", "B.1", "x"), (2, "s9", "1", "B", "x")])

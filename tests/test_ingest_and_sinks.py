@@ -223,11 +223,16 @@ def test_plans_stay_on_the_jvm(spark):
     root = sf_dir("sf0.001")
     from genowatch.plans import compare, drift, reads, sequences, vendor
     jobs = [specimens.cleanse_specimen_metadata_job, vendor.cleanse_vendor_metadata_job,
-            compare.compare_tables_by_position_job, catalog.accession_taxon_map_job, drift.interface_drift_job,
+            compare.compare_diff_counts_job, catalog.accession_taxon_map_job, drift.find_dependents_job,
             reads.merge_lanes_plan_job, sequences.split_sequences_job, ingest.ingest_deliveries_replay_job]
     for job in jobs:
         plan = _plan(job(spark, root))
         assert "PythonUDF" not in plan and "EvalPython" not in plan, job.__name__
+    # jobs that keep their result show no plan, so what they keep is looked at
+    statements = spark.read.parquet(f"{root}/wdl_statements.parquet")
+    for kept in (compare.compare_tables_by_position(spark.read.parquet(f"{root}/qc_results.parquet")),
+                 drift.bound_names(statements, drift.find_dependents(statements)), drift.interface_drift(statements)):
+        assert "PythonUDF" not in _plan(kept) and "EvalPython" not in _plan(kept)
 
 
 def test_pruning_and_partial_aggregation(spark):

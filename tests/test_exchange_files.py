@@ -2,8 +2,11 @@
 
 import glob
 
+from pyspark.sql import functions as F
+
 from genowatch.operators.joins import upsert_entities
 from genowatch.sinks import exchange
+from genowatch.streaming.ingest import DAY_TAG_FORMAT, run_tag
 
 
 def lines(path: str) -> list[str]:
@@ -36,3 +39,8 @@ def test_upsert_overwrites_given_columns_only(spark):
     updates = spark.createDataFrame([("b", None, "new"), ("c", "3", "new")], "k string, n string, more string")
     assert sorted(upsert_entities(current, updates, "k").collect()) == [
         ("a", "1", "x", None), ("b", None, "y", "new"), ("c", "3", None, "new")]
+
+
+def test_tags_of_runs_and_days(spark):
+    time = F.lit("2024-04-22 17:58:49").cast("timestamp")
+    assert spark.range(1).select(run_tag(time), run_tag(time, DAY_TAG_FORMAT)).first() == ("2024-04-22-17h-58m-49s", "2024-04-22")

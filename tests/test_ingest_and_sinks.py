@@ -153,6 +153,20 @@ def test_a_second_path_of_a_delivery_is_a_set_of_its_own(spark, scratch_dir):
     assert found == [(f"2024-01-01-00h-0{m}m-00s-set", s) for m in (1, 7) for s in ("s1", "s2")]
 
 
+def _table_folders(spark, root):
+    """The tables that the ingest jobs read, each a folder of several files."""
+    meta, recs = member_tables(spark)
+    events = arrivals(spark, [event(f"gisaid_auspice_input_{k}.tar", k, k) for k in (1, 2, 3)])
+    for name, rows in {"deliveries": events, "specimen_metadata": meta, "sequence_records": recs}.items():
+        rows.repartition(3).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_ingest_job_reads_tables_of_many_files(spark, scratch_dir):
+    _table_folders(spark, scratch_dir)
+    rows = {r.specimen_id: (r.age, r.metadata_delivery_id, r.sequence_delivery_id) for r in ingest.ingest_deliveries_job(spark, scratch_dir).collect()}
+    assert rows == {"s1": ("30", 2, 1), "s2": ("40", 1, 1), "s3": ("50", 2, 2), "s4": ("60", 3, 3), "s9": (None, None, 2)}
+
+
 def test_profiles_reach_metadata_and_sequences(spark, scratch_dir):
     meta, recs = member_tables(spark)
     long = "hCoV-19/USA/CA-LAB-77/2021"

@@ -167,6 +167,12 @@ def test_ingest_job_reads_tables_of_many_files(spark, scratch_dir):
     assert rows == {"s1": ("30", 2, 1), "s2": ("40", 1, 1), "s3": ("50", 2, 2), "s4": ("60", 3, 3), "s9": (None, None, 2)}
 
 
+def test_set_mode_job_reads_tables_of_many_files(spark, scratch_dir):
+    _table_folders(spark, scratch_dir)
+    rows = sorted((r.delivery_id, r.specimen_id) for r in ingest.ingest_deliveries_set_mode_job(spark, scratch_dir).collect())
+    assert rows == [(1, "s1"), (1, "s2"), (2, "s3"), (2, "s9"), (3, "s4")]
+
+
 def test_profiles_reach_metadata_and_sequences(spark, scratch_dir):
     meta, recs = member_tables(spark)
     long = "hCoV-19/USA/CA-LAB-77/2021"

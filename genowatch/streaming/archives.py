@@ -21,7 +21,7 @@ from ..operators import storage
 from ..operators.files import BLOCK_SIZE
 from ..plans.profiles import DEFAULT, PARTNER, SPECIMEN_KEEP, SPECIMEN_RENAMES, SpecimenProfile
 from ..plans.sequences import split_sequences
-from ..session import checkpoint_root, fresh_subdir, read_table
+from ..session import checkpoint_root, fresh_subdir, read_table, stream_path
 from ..sinks.bucketed import BucketedTable
 from ..sinks.files import write_named_text_files
 from ..sources.delivery_archives import ARCHIVE, METADATA, SEQUENCE, read_archives
@@ -173,8 +173,8 @@ class ArchiveIngest:
         return self._start(files.select("path", F.col("modificationTime").alias("modification_time")), checkpoint, available_now)
 
     def watch_table(self, folder: str, name: str, schema: StructType, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        """Start taking arrivals from Parquet files called ``name`` in ``folder``, whose rows hold whole files."""
-        rows = self.spark.readStream.schema(schema).option("pathGlobFilter", name).option("maxFilesPerTrigger", 1).parquet(folder)
+        """Start taking arrivals from the table ``<folder>/<name>.parquet``, whose rows hold whole files."""
+        rows = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(folder, name))
         return self._start(rows.select("path", "modification_time", "content"), checkpoint, available_now)
 
 
@@ -183,5 +183,5 @@ def ingest_delivery_archives_job(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_subdir(checkpoint_root(spark), "archive-ingest")
     ingest = ArchiveIngest(spark, f"{work}/target", PARTNER)
     schema = read_table(spark, root, "delivery_archives").schema
-    ingest.watch_table(root, "delivery_archives.parquet", schema, f"{work}/checkpoint", available_now=True).awaitTermination()
+    ingest.watch_table(root, "delivery_archives", schema, f"{work}/checkpoint", available_now=True).awaitTermination()
     return ingest.current_table()

@@ -173,6 +173,12 @@ def test_set_mode_job_reads_tables_of_many_files(spark, scratch_dir):
     assert rows == [(1, "s1"), (1, "s2"), (2, "s3"), (2, "s9"), (3, "s4")]
 
 
+def test_lineage_counts_job_reads_tables_of_many_files(spark, scratch_dir):
+    _table_folders(spark, scratch_dir)
+    rows = {r.pango_lineage: r.n_specimens for r in ingest.lineage_counts_stream_job(spark, scratch_dir).collect()}
+    assert rows == {"B.1": 1, "B.2": 1, "B.3": 1, "B.4": 1}
+
+
 def test_profiles_reach_metadata_and_sequences(spark, scratch_dir):
     meta, recs = member_tables(spark)
     long = "hCoV-19/USA/CA-LAB-77/2021"

@@ -149,6 +149,12 @@ def test_lines_within_a_share_of_edits_form_classes(spark):
     assert sorted(map(sorted, got.values())) == sorted(sorted(c) for c in classes.values() if len(c) > 1)
 
 
+def test_line_index_is_shuffled_once(spark):
+    lines = spark.createDataFrame([(k, f"Page {k} of a very long public report") for k in range(50)], "line_id long, line string")
+    pairs = line_dedup._pairs(line_dedup._groups(line_dedup._entries(lines)))
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key") == 1
+
+
 def test_later_copies_of_lines_go(spark):
     long = "This line has more than thirty characters."
     documents = spark.createDataFrame([(2, f"a\n{long}\nb\n{long}", 1), (1, f"{long}\nshort", 2), (3, None, 3), (4, "", 4), (None, long[:-1], 5)], "doc_id long, text string, at long")

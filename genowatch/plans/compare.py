@@ -168,10 +168,14 @@ def masked_wide(cells: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS) ->
 
 
 def write_comparisons(cells: DataFrame, path: str) -> None:
-    """Write ``masked``, ``diff_counts`` and ``value_counts`` below ``path``, with a folder for each comparison."""
+    """Write ``masked``, ``diff_counts`` and ``value_counts`` below ``path``, with a folder for each comparison.
+
+    Rows of a comparison come together first, or every task would write a file
+    for every comparison. Rebalancing still splits a comparison that is large.
+    """
     for name, table in (("masked", masked_wide(cells)), ("diff_counts", compare_diff_counts(cells)),
                         ("value_counts", compare_value_counts(cells))):
-        table.write.partitionBy("comparison_id").parquet(f"{path}/{name}")
+        table.hint("rebalance", F.col("comparison_id")).write.partitionBy("comparison_id").parquet(f"{path}/{name}")
 
 
 @dataclass

@@ -47,6 +47,20 @@ def test_comparisons_are_written(spark, scratch_dir):
     assert spark.read.parquet(scratch_dir + "/out/value_counts").filter("value = '3'").count() == 1
 
 
+def test_written_files_grow_with_comparisons_only(spark, scratch_dir):
+    rows = spark.range(400).select((F.col("id") % 3).alias("comparison_id"), F.col("id").alias("row_pos"), F.lit("number_N").alias("column_name"),
+                                   F.lit("1").alias("self"), F.col("id").cast("string").alias("other"), F.lit(True).alias("is_diff"))
+    # small partitions stay apart, as those of large tables do
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        compare.write_comparisons(rows, scratch_dir + "/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name, n_rows in (("masked", 400), ("diff_counts", 3), ("value_counts", 403)):
+        written = spark.read.parquet(f"{scratch_dir}/out/{name}")
+        assert written.count() == n_rows and len(written.inputFiles()) == 3
+
+
 def test_compare_unequal_counts_and_keys(spark):
     left = result_table(spark, [(0, "s0", "1", "B.1", "x"), (1, "s1", "2", "B.2", "x")])
     right = result_table(spark, [(0, "s1", "2", "B.2", "x"), (1, "s0", "1", "B.1", "x"), (2, "s9", "1", "B", "x")])

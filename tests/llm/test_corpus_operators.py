@@ -149,6 +149,27 @@ def test_lines_within_a_share_of_edits_form_classes(spark):
     assert sorted(map(sorted, got.values())) == sorted(sorted(c) for c in classes.values() if len(c) > 1)
 
 
+def test_near_lines_meet_wherever_their_edits_are(spark):
+    rng = random.Random(2)
+
+    def letters(size):
+        return "".join(rng.choices("abcdefghijklm", k=size))
+
+    def edited(line, places):
+        return "".join("X" if k in places else x for k, x in enumerate(line))
+
+    # long lines with an edit soon after every blank, and lines of one crowded group that have nothing but its start in common
+    long = ["".join(" " + letters(9) for _ in range(size)) for size in (20, 50, 90)]
+    pairs = [(x, edited(x, range(12, len(x), 20))) for x in long]
+    crowd = [letters(14) + letters(26)]
+    crowd += [crowd[0][:14] + letters(26) for _ in range(150)]
+    pairs += [(x, edited(x, (14, 27))) for x in crowd]
+    lines = spark.createDataFrame([(x,) for pair in pairs for x in pair], "text string").select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    found = {r.line_id: r.root for r in line_dedup.near_lines(line_dedup.document_lines(lines)).collect()}
+    names = {r.text: r.h for r in lines.select("text", F.xxhash64("text").alias("h")).collect()}
+    assert found == {max(names[a], names[b]): min(names[a], names[b]) for a, b in pairs}
+
+
 def test_line_index_is_shuffled_once(spark):
     lines = spark.createDataFrame([(k, f"Page {k} of a very long public report") for k in range(50)], "line_id long, line string")
     pairs = line_dedup._pairs(line_dedup._groups(line_dedup._entries(lines)))

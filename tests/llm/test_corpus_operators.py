@@ -175,6 +175,11 @@ def test_lines_that_give_nothing_to_a_part_of_the_index(spark):
     assert line_dedup.near_lines(line_dedup.document_lines(lines)).count() == 1
 
 
+def test_index_groups_are_spread_over_as_many_partitions(spark):
+    lines = spark.createDataFrame([(k, f"Page {k} of a very long public report") for k in range(50)], "line_id long, line string")
+    assert line_dedup._groups(line_dedup._entries(lines, keys=30), 30).rdd.getNumPartitions() == 30
+
+
 def test_line_index_is_shuffled_once(spark):
     lines = spark.createDataFrame([(k, f"Page {k} of a very long public report") for k in range(50)], "line_id long, line string")
     pairs = line_dedup._pairs(line_dedup._groups(line_dedup._entries(lines)))

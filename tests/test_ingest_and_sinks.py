@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from datasets import sf_dir
 from genowatch.plans import catalog, specimens
 from genowatch.plans.profiles import ISLAND, PARTNER
-from genowatch.sinks.files import write_id_list, write_ndjson, write_tsv
+from genowatch.sinks.files import write_id_list, write_named_text_files, write_ndjson, write_tsv
 from genowatch.sinks.tables import publish_snapshot
 from genowatch.streaming import ingest
 
@@ -179,6 +179,45 @@ def test_lineage_counts_job_reads_tables_of_many_files(spark, scratch_dir):
     assert rows == {"B.1": 1, "B.2": 1, "B.3": 1, "B.4": 1}
 
 
+def test_a_batch_splits_its_sequences_once(spark, scratch_dir, monkeypatch):
+    meta, recs = member_tables(spark)
+    split, calls = ingest.delivery_sequences, []
+    monkeypatch.setattr(ingest, "delivery_sequences", lambda *args: calls.append(args) or split(*args))
+    batch = ingest.DeliveryIngest(spark, meta, recs, os.path.join(scratch_dir, "target"))
+    batch.process_batch(arrivals(spark, [event("gisaid_auspice_input_1.tar", 1, 1)]), 0)
+    assert len(calls) == 1
+
+
+def test_pointers_name_every_written_file(spark, scratch_dir):
+    meta, _ = member_tables(spark)
+    recs = spark.createDataFrame([
+        ("s1", "AC\n", "x.fasta", 1, 1), ("s2", "GG\n", "x.fasta", 1, 2), ("s2", "GG\n", "x.fasta", 1, 2), ("..", "TT\n", "x.fasta", 1, 3),
+        ("", "TT\n", "x.fasta", 1, 4), ("s5", None, "x.fasta", 1, 5), ("s6", "CC\n", "x.fasta", None, 6), (None, "CC\n", "x.fasta", 1, 7),
+    ], REC_SCHEMA)
+    target = os.path.join(scratch_dir, "target")
+    ing = ingest.DeliveryIngest(spark, meta, recs, target)
+    ing.process_batch(arrivals(spark, [event("gisaid_auspice_input_1.tar", 1, 1)]), 0)
+    pointers = spark.read.parquet(f"{target}/pointers")
+    assert dict(pointers.dtypes) == {"specimen_id": "string", "delivery_id": "bigint", "assembly_fasta": "string", "batch": "int"}
+    assert sorted(tuple(r) for r in pointers.drop("batch").collect()) == [
+        (s, 1, f"{target}/fasta/delivery_id=1/{s}.fasta") for s in ("s1", "s2", "s2", "s5")]
+    status = spark.read.parquet(f"{target}/fasta_status").collect()
+    assert sorted((r.name or "", r.status) for r in status) == [
+        ("", "rejected"), ("", "rejected"), ("..", "rejected"), ("s1", "written"), ("s2", "written"), ("s2", "written"), ("s5", "written")]
+    assert {r.folder for r in status} == {"delivery_id=1"} and {r.batch for r in status} == {0}
+    # a delivery without sequences writes no file
+    ing.process_batch(arrivals(spark, [event("gisaid_auspice_input_3.tar", 2, 3)]), 1)
+    assert spark.read.parquet(f"{target}/pointers").count() == 4
+
+
+def test_named_files_are_written_in_one_pass(spark, scratch_dir):
+    rows = spark.range(4).selectExpr("if(id = 3, '..', concat('s', id)) as name", "'AC' as text")
+    status = write_named_text_files(rows, scratch_dir, "name", "text")
+    assert _plan(status).count("Range (") == 1
+    assert sorted(tuple(r) for r in status.collect()) == [("..", "rejected"), ("s0", "written"), ("s1", "written"), ("s2", "written")]
+    assert sorted(os.listdir(scratch_dir)) == ["s0.fasta", "s1.fasta", "s2.fasta"]
+
+
 def test_profiles_reach_metadata_and_sequences(spark, scratch_dir):
     meta, recs = member_tables(spark)
     long = "hCoV-19/USA/CA-LAB-77/2021"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordering import occurrence_number
-from ..session import read_table
+from ..session import read_table, stored
 from ..sinks.exchange import kept_and_written
 
 # Result columns whose values are numbers: '1' equals '1.0'.
@@ -86,16 +86,25 @@ def side_counts(qc: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == "right").cast("long").alias("right_rows"))
 
 
+def _cells_by_position(qc: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """Masked cells of every comparison, its sides paired by position."""
+    keys = ["comparison_id", "row_pos"]
+    left = _side(qc, "left", "_l_", columns, keys)
+    right = _side(qc, "right", "_r_", columns, keys)
+    return masked_cells(left.join(right, keys, "inner"), keys, columns, numeric)
+
+
 def compare_tables_by_position(qc: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS,
                                numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Masked cells of every comparison whose sides have equal row counts, paired by position."""
+    """Masked cells of every comparison whose sides have equal row counts, paired by position.
+
+    The IDs of these comparisons are stored first, below the session's checkpoint
+    folder. Spark then knows their size, and while they are few it selects their
+    rows as it reads them instead of shuffling both sides once more.
+    """
     aligned = side_counts(qc).filter(F.col("left_rows") == F.col("right_rows")).select("comparison_id")
-    keys = ["comparison_id", "row_pos"]
-    qc_aligned = qc.join(aligned, "comparison_id", "left_semi")
-    left = _side(qc_aligned, "left", "_l_", columns, keys)
-    right = _side(qc_aligned, "right", "_r_", columns, keys)
-    paired = left.join(right, keys, "inner")
-    return masked_cells(paired, keys, columns, numeric)
+    selected = qc.join(stored(aligned, "aligned-comparisons"), "comparison_id", "left_semi")
+    return _cells_by_position(selected, columns, numeric)
 
 
 def compare_tables_by_key(qc: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS,
@@ -222,7 +231,7 @@ def compare_tables(left: DataFrame, right: DataFrame, key: str | None = None,
                                   (F.col(key) if key else F.lit(None).cast("string")).alias("samplename"),
                                   *[F.col(c).cast("string") for c in kept]))
     cells = (compare_tables_by_key(stacked, kept, numeric) if key
-             else compare_tables_by_position(stacked, kept, numeric)).drop("comparison_id")
+             else _cells_by_position(stacked, kept, numeric)).drop("comparison_id")
     diff = cells.filter(F.col("column_name").isNotNull()).groupBy("column_name").agg(
         F.count_if("is_diff").cast("long").alias("n_diffs"))
     values = compare_value_counts(cells.filter(F.col("column_name").isNotNull())

@@ -90,6 +90,22 @@ def catalog_rows(spark, rows):
     return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CATALOG_COLS[:-1]) + ", line_no long")
 
 
+def test_sides_are_shuffled_only_to_pair_their_rows(spark):
+    rows = [(1, "left", 0, "1"), (1, "right", 0, "1.0"), (1, "left", 1, None), (1, "right", 1, "x"),
+            (2, "left", 0, "1"), (2, "right", 0, "1"), (2, "right", 1, "1"),  # one row more on the right
+            (3, "left", 0, "a"), (3, "left", 0, "a"), (3, "right", 0, "b"), (3, "right", 0, "b"),
+            (None, "left", 0, "1"), (None, "right", 0, "1")]
+    qc = spark.createDataFrame(rows, "comparison_id long, side string, row_pos long, number_N string")
+    cells = compare.compare_tables_by_position(qc, ["number_N"], ["number_N"])
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(comparison_id" in plan
+    assert all("row_pos" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert sorted(tuple(r) for r in cells.collect()) == [
+        (1, 0, "number_N", "EXACT_MATCH", "EXACT_MATCH", False), (1, 1, "number_N", "", "x", True),
+        *[(3, 0, "number_N", "a", "b", True)] * 4]
+    assert compare.compare_tables_by_position(qc.filter("comparison_id = 2"), ["number_N"]).count() == 0
+
+
 def test_catalog_routes_fixture(spark):
     df = catalog_rows(spark, [
         ("V1", "Other", "Other", "GenBank", "complete", None, None, 1),
